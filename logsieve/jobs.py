@@ -334,3 +334,28 @@ def json_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def json_key_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return landed.json_key_coverage(landed_lines(spark, data_dir))
+
+
+# -- whole job and model --------------------------------------------------------
+def etl_job(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
+    """The whole batch job over both snapshots; returns the merged table."""
+    from logsieve.plans.etl import EtlConfig, run_etl_job
+
+    config = EtlConfig(
+        output_dir=f"{run_dir(spark, 'etl_job')}/out", as_of=as_of, database=f"etl_{uuid.uuid4().hex[:10]}"
+    )
+    return run_etl_job(spark, raw_logs(spark, data_dir), modified_logs(spark, data_dir), config)
+
+
+def failure_risk_model(spark: SparkSession, data_dir: str, holdout: float = 0.2, as_of: AsOf = None) -> DataFrame:
+    """Fit the failure-risk model on the earlier clean rows, score the latest ``holdout`` share.
+
+    The split instant is an approximate quantile of event time, so training
+    and scoring rows never overlap in time, as when scoring new events.
+    """
+    from logsieve.operators.risk import failure_risk
+
+    clean = clean_records(spark, data_dir, as_of)
+    split_us = clean.agg(F.percentile_approx(F.unix_micros("timestamp"), 1 - holdout, 10000)).first()[0]
+    split_at = datetime.fromtimestamp(split_us / 1_000_000, tz=schema.DEFAULT_AS_OF.tzinfo)
+    return failure_risk(clean, split_at)

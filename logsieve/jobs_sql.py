@@ -304,3 +304,50 @@ keys AS (SELECT unnest(list_distinct(json_keys(rec))) AS key_name FROM recs)
 SELECT key_name, count(*) AS records,
   key_name IN ('log_id', 'timestamp', 'user_id', 'action', 'status', 'ip_address', 'region', 'version') AS in_schema
 FROM keys GROUP BY key_name"""
+
+_PARTITIONED_COLS = "log_id, timestamp, user_id, action, status, ip_address, version, region"
+
+SINK_PARQUET_PARTITIONED = f"{_WITH_CLEAN}\nSELECT {_PARTITIONED_COLS} FROM clean"
+
+READ_REGION_PARTITION = f"{_WITH_CLEAN}\nSELECT {_PARTITIONED_COLS} FROM clean WHERE region = 'IN'"
+
+VIEW_LOGIN = f"{_WITH_CLEAN}\nSELECT * FROM clean WHERE action = 'login'"
+VIEW_REGION_IN = f"{_WITH_CLEAN}\nSELECT * FROM clean WHERE region = 'IN'"
+VIEW_FAILED_STATUS = f"{_WITH_CLEAN}\nSELECT * FROM clean WHERE status = 'failed'"
+
+TABLE_OVERWRITE_EVOLVE = (
+    "WITH " + _clean("app_logs_modified", "clean")
+    + "\nSELECT *, TIMESTAMPTZ '2025-01-01 00:00:00+00' AS event_time, 'inserted' AS cdc_flag FROM clean"
+)
+
+# Landed lines with redelivered copies removed (copies are equal in every
+# column), then parsed into records.
+_UNIQUE_RECORDS = f"""{_RECORD_LINES.replace('FROM log_files', 'FROM (SELECT DISTINCT * FROM log_files)')},
+recs AS (
+  SELECT file_name, line_no, received_at, {_FIELDS}
+  FROM (SELECT file_name, line_no, received_at, unnest(records) AS rec FROM lines WHERE records IS NOT NULL)
+)"""
+
+INGEST_JSON_FILES = f"WITH {_UNIQUE_RECORDS}\nSELECT * FROM recs"
+
+STREAM_QUARANTINE = f"""WITH {_RECORD_LINES.replace('FROM log_files', 'FROM (SELECT DISTINCT * FROM log_files)')}
+SELECT file_name, line_no, received_at, body FROM lines WHERE body <> '' AND records IS NULL"""
+
+_WITH_STREAM_CLEAN = f"WITH {_UNIQUE_RECORDS},\n{_clean('recs', 'clean')[1:]}"
+
+STREAM_CLEAN_LOGS = f"{_WITH_STREAM_CLEAN}\nSELECT * FROM clean"
+
+STREAM_ACTION_COUNTS = (
+    f"{_WITH_STREAM_CLEAN}\nSELECT CAST(timestamp AS DATE) AS date, action, count(*) AS action_count "
+    "FROM clean GROUP BY ALL"
+)
+
+STREAM_LOG_SUMMARY = (
+    f"{_WITH_STREAM_CLEAN}\nSELECT count(*) AS total_logs, count_if(status = 'failed') AS failed_logs FROM clean"
+)
+
+STREAM_LATE_ROWS = f"""WITH {_UNIQUE_RECORDS},
+timed AS (SELECT *, {_PARSE} AS ts FROM recs)
+SELECT file_name, line_no, received_at, log_id, timestamp,
+  CAST(floor((epoch_us(received_at) - epoch_us(ts)) / 1000000) AS BIGINT) AS lateness_seconds
+FROM timed WHERE ts IS NOT NULL AND epoch_us(received_at) - epoch_us(ts) > 86400000000"""
