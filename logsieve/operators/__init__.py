@@ -1 +1 @@
-"""operators"""
+"""DataFrame-to-DataFrame operators: rules, cleaning, reports, merges, layout."""

@@ -10,6 +10,8 @@ tables of Spark's catalog under a shared folder, queried by name.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -94,12 +96,17 @@ class TableStore:
             return self.read(name).where(F.col(RUN_ID) == run_id).drop(RUN_ID)
         self._ensure_table(name, tagged, partition_by=[RUN_ID])
         table = self.qualified(name)
-        cols = self.spark.table(table).columns
-        (
-            tagged.select(*cols)
-            .write.option("partitionOverwriteMode", "dynamic")
-            .insertInto(table, overwrite=True)
-        )
+        cols = [c for c in self.spark.table(table).columns if c != RUN_ID]
+        view = f"__rows_{uuid.uuid4().hex}"
+        df.select(*cols).createOrReplaceTempView(view)
+        try:
+            run = run_id.replace("'", "''")
+            self.spark.sql(
+                f"INSERT OVERWRITE TABLE {table} PARTITION ({RUN_ID} = '{run}') "
+                f"SELECT {', '.join(_quote(c) for c in cols)} FROM {_quote(view)}"
+            )
+        finally:
+            self.spark.catalog.dropTempView(view)
         return self.read(name).where(F.col(RUN_ID) == run_id).drop(RUN_ID)
 
     def read(self, name: str) -> DataFrame:

@@ -1 +1 @@
-"""streaming"""
+"""Structured Streaming jobs over landed JSON log lines."""
