@@ -45,21 +45,23 @@ def repeated_keys(df: DataFrame, key: str) -> DataFrame:
     )
 
 
+def _spread(key: str, columns: list[str]) -> Column:
+    """Join-only partner of the key: a row hash when the key is NULL, else 0.
+
+    NULL keys never match, so giving them many values only spreads them over
+    shuffle partitions. Both join sides use this same expression, which keeps
+    it a real join key instead of a constant the optimizer folds away.
+    """
+    row_hash = F.pmod(F.xxhash64(*[F.col(c) for c in columns]), F.lit(_NULL_KEY_SPREAD))
+    return F.when(F.col(key).isNull(), row_hash).otherwise(F.lit(0).cast("long"))
+
+
 def _flag_repeated(df: DataFrame, key: str, flag: str) -> DataFrame:
     """Add a boolean ``flag``: TRUE where the row's key occurs more than once."""
     spread = "__spread"
-    left = df.withColumn(
-        spread,
-        F.when(
-            F.col(key).isNull(),
-            F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(_NULL_KEY_SPREAD)),
-        ).otherwise(F.lit(0).cast("long")),
-    )
-    right = (
-        repeated_keys(df, key)
-        .withColumn(spread, F.lit(0).cast("long"))
-        .withColumn(flag, F.lit(True))
-    )
+    left = df.withColumn(spread, _spread(key, df.columns))
+    right = repeated_keys(df, key)
+    right = right.withColumn(spread, _spread(key, [key])).withColumn(flag, F.lit(True))
     joined = left.join(right, on=[key, spread], how="left")
     return joined.select(
         *[F.col(c) for c in df.columns], F.coalesce(F.col(flag), F.lit(False)).alias(flag)
