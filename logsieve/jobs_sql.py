@@ -351,3 +351,5 @@ timed AS (SELECT *, {_PARSE} AS ts FROM recs)
 SELECT file_name, line_no, received_at, log_id, timestamp,
   CAST(floor((epoch_us(received_at) - epoch_us(ts)) / 1000000) AS BIGINT) AS lateness_seconds
 FROM timed WHERE ts IS NOT NULL AND epoch_us(received_at) - epoch_us(ts) > 86400000000"""
+
+RAW_LOGS = f"SELECT {_COLS} FROM app_logs"

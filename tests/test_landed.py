@@ -39,3 +39,32 @@ def test_key_coverage_counts_records_per_top_level_key(spark):
     assert cov["log_id"] == (4, True)
     assert cov["meta"] == (1, False) and cov["session"] == (1, False)
     assert "k" not in cov
+
+
+def test_whole_file_json_reads(spark, tmp_dir):
+    from logsieve.sources.logs import read_json_logs_files
+
+    # Made-up export files: an array, a single object, JSON Lines and a truncated array.
+    docs = {
+        "array.json": '[{"log_id":"a","user_id":"u1"},\n {"log_id":"b","version":"v1.0"}]',
+        "object.json": '{\n "log_id": "c",\n "status": "failed"\n}',
+    }
+    for name, text in docs.items():
+        with open(f"{tmp_dir}/{name}", "w") as f:
+            f.write(text)
+    got = sorted((r.log_id, r.user_id, r.status) for r in read_json_logs_files(spark, tmp_dir).collect())
+    assert got == [("a", "u1", None), ("b", None, None), ("c", None, "failed")]
+    lines_dir = f"{tmp_dir}/lines"
+    import os
+
+    os.makedirs(lines_dir)
+    with open(f"{lines_dir}/x.jsonl", "w") as f:
+        f.write('{"log_id":"l1"}\n{"log_id":"l2"}\n')
+    assert [r.log_id for r in read_json_logs_files(spark, lines_dir).collect()] == ["l1"]
+    assert sorted(r.log_id for r in read_json_logs_files(spark, lines_dir, multi_line=False).collect()) == ["l1", "l2"]
+    bad_dir = f"{tmp_dir}/bad"
+    os.makedirs(bad_dir)
+    with open(f"{bad_dir}/t.json", "w") as f:
+        f.write('[{"log_id":"t1"}, {"log_id":')
+    rows = read_json_logs_files(spark, bad_dir, corrupt_column="_corrupt").collect()
+    assert len(rows) == 1 and rows[0].log_id is None and rows[0]._corrupt is not None
