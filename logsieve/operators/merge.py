@@ -74,11 +74,17 @@ def merge_upsert(target: DataFrame, source: DataFrame, key: str = "log_id", chec
     target's row. Rows with a NULL key never match and all stay. Columns are
     the target's, followed by any the source adds. With ``check`` (default)
     the call first fails if several source rows match one target row.
+
+    Planned as a left join of the target with the source plus the source
+    rows whose key the target lacks (an anti join against the target's
+    distinct keys), rather than one full outer join: adaptive execution can
+    split a hot target key over many tasks in a left join, but not in a full
+    outer one, and the distinct keys collapse a hot key before its shuffle.
     """
     if check:
         check_unique_matches(target, source, key)
     columns = list(target.columns) + [c for c in source.columns if c not in target.columns]
-    joined, _, _ = _keyed_join(target, source, key, "full_outer")
+    joined, _, _ = _keyed_join(target, source, key, "left")
     from_source = F.col("r.__r").isNotNull()
 
     def pick(c: str) -> Column:
@@ -86,7 +92,11 @@ def merge_upsert(target: DataFrame, source: DataFrame, key: str = "log_id", chec
         t = F.col(f"l.{c}") if c in target.columns else F.lit(None)
         return F.when(from_source, s).otherwise(t).alias(c)
 
-    return joined.select(*[pick(c) for c in columns])
+    kept = joined.select(*[pick(c) for c in columns])
+    held = target.where(F.col(key).isNotNull()).select(key).distinct()
+    added = source.join(held, on=key, how="left_anti")
+    added = added.select(*[F.col(c) if c in source.columns else F.lit(None).alias(c) for c in columns])
+    return kept.unionByName(added)
 
 
 def _compared(df: DataFrame, key: str) -> list[str]:
