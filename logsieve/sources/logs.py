@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from logsieve.schema import LOG_SCHEMA
 
@@ -50,7 +51,7 @@ def read_json_logs_files(
     if mode:
         reader = reader.option("mode", mode)
     if corrupt_column:
-        schema = LOG_SCHEMA.add(corrupt_column, "string")
+        schema = T.StructType(LOG_SCHEMA.fields + [T.StructField(corrupt_column, T.StringType(), True)])
         reader = reader.schema(schema).option("columnNameOfCorruptRecord", corrupt_column)
     return reader.json(path)
 

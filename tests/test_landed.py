@@ -68,3 +68,13 @@ def test_whole_file_json_reads(spark, tmp_dir):
         f.write('[{"log_id":"t1"}, {"log_id":')
     rows = read_json_logs_files(spark, bad_dir, corrupt_column="_corrupt").collect()
     assert len(rows) == 1 and rows[0].log_id is None and rows[0]._corrupt is not None
+
+
+def test_reading_with_a_corrupt_column_leaves_the_log_schema_alone(spark, tmp_dir):
+    from logsieve.schema import LOG_COLUMNS, LOG_SCHEMA
+    from logsieve.sources.logs import read_json_logs_files
+
+    with open(f"{tmp_dir}/one.json", "w") as f:
+        f.write('{"log_id":"a"}')
+    read_json_logs_files(spark, tmp_dir, corrupt_column="_corrupt").collect()
+    assert tuple(LOG_SCHEMA.fieldNames()) == LOG_COLUMNS
