@@ -61,15 +61,24 @@ for _rule, _sql in sql.RULE_FAILURES.items():
     CASES[f"dq_{_rule}"] = (getattr(jobs, f"dq_{_rule}"), _sql)
 
 
-@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-@pytest.mark.parametrize("name", sorted(CASES))
-def test_job_matches_sql(spark, data_root, name, scale):
-    if scale == "odd" and name not in ("clean_records", "bad_records", "merge_upsert", "read_json_logs", "dq_run_counts"):
-        pytest.skip("the odd tables are checked on a representative subset here")
-    data = f"{data_root}/{scale}"
+ODD_SUBSET = ["clean_records", "bad_records", "dq_run_counts", "merge_upsert", "read_json_logs", "json_quarantine"]
+
+
+def _check(spark, data, name):
     job, statement = CASES[name]
     df = job(spark, data)
     cols, want = duckdb_rows(statement, data)
     got = spark_rows(df)
     assert df.columns == cols
     assert got == want, diff(got, want)
+
+
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_job_matches_sql(spark, data_root, name):
+    _check(spark, f"{data_root}/sf0.01", name)
+
+
+@pytest.mark.parametrize("name", ODD_SUBSET)
+def test_job_matches_sql_on_odd_rows(spark, data_root, name):
+    """Tables with extra NULLs, repeated rows and repeated keys."""
+    _check(spark, f"{data_root}/odd", name)
