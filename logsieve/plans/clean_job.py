@@ -27,6 +27,13 @@ class CleanRun:
     counts: DataFrame
     clean_path: str
     counts_path: str
+    annotated: DataFrame | None = None
+
+    def release(self) -> None:
+        """Drop the kept tagged rows from memory and disk."""
+        if self.annotated is not None:
+            self.annotated.unpersist()
+            self.annotated = None
 
 
 def run_clean_job(
@@ -36,6 +43,7 @@ def run_clean_job(
     as_of: datetime | str | None = None,
     counts_path: str | None = None,
     partitions: int | None = None,
+    keep_annotated: bool = False,
 ) -> CleanRun:
     """Clean ``raw`` and publish it; returns the stored clean rows and run counts.
 
@@ -43,7 +51,10 @@ def run_clean_job(
     region (NULL included), each file sorted by user_id. The five run totals
     are written to ``counts_path`` (default: ``output_path`` + ``_counts``).
     The returned clean rows are read back from the written copy, in the
-    input's column order.
+    input's column order. With ``keep_annotated`` the rows tagged with their
+    failed rules stay persisted in the result (call ``release`` when done),
+    so later steps can use the rejected rows without evaluating the rules
+    again.
     """
     use_utc(spark)
     counts_path = counts_path or f"{output_path.rstrip('/')}_counts"
@@ -52,8 +63,11 @@ def run_clean_job(
         clean = clean_from_annotated(annotated)
         write_partitioned(cluster_by_user(clean, partitions), output_path)
         run_counts_from_annotated(annotated).write.mode("overwrite").parquet(counts_path)
-    finally:
+    except BaseException:
+        annotated.unpersist()
+        raise
+    if not keep_annotated:
         annotated.unpersist()
     stored = read_partitioned(spark, output_path, clean.schema).select(*clean.columns)
     counts = spark.read.parquet(counts_path)
-    return CleanRun(stored, counts, output_path, counts_path)
+    return CleanRun(stored, counts, output_path, counts_path, annotated if keep_annotated else None)

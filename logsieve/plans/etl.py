@@ -28,7 +28,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from logsieve import schema
-from logsieve.operators.quality import bad_records, fill_defaults, RULE
+from logsieve.operators.quality import RULE, bad_from_annotated, fill_defaults
 from logsieve.operators.reports import log_summary, report_suite
 from logsieve.plans.cdc import apply_cdc
 from logsieve.plans.clean_job import run_clean_job
@@ -94,7 +94,15 @@ def run_etl_job(
     paths = config.paths()
     done = on_step or (lambda _step: None)
 
-    clean_raw = run_clean_job(spark, raw, paths["clean_raw"], as_of).clean
+    raw_run = run_clean_job(spark, raw, paths["clean_raw"], as_of, keep_annotated=True)
+    try:
+        return _publish(spark, raw_run, modified, config, as_of, run_id, paths, done)
+    finally:
+        raw_run.release()
+
+
+def _publish(spark, raw_run, modified, config, as_of, run_id, paths, done) -> DataFrame:
+    clean_raw = raw_run.clean
     done("clean_raw")
     clean_mod = run_clean_job(spark, modified, paths["clean_modified"], as_of).clean
     done("clean_modified")
@@ -116,7 +124,8 @@ def run_etl_job(
     )
     clean_logs = store.replace("clean_logs", clean_raw)
     done("clean_logs")
-    dirty = fill_defaults(bad_records(raw, as_of).drop(RULE))
+    # Rejected raw rows come from the rows tagged while cleaning, time as text.
+    dirty = fill_defaults(bad_from_annotated(raw_run.annotated).drop(RULE))
     store.replace("dirty_logs", dirty)
     done("dirty_logs")
     store.create_views("clean_logs")
