@@ -24,14 +24,15 @@ def apply_cdc(
     Both inputs get event_time = as_of; target rows are flagged 'inserted',
     source rows 'updated'. The first write widens the table's schema by the
     two new columns. If several source rows match one target row the call
-    fails before the merge, leaving the table holding the stamped target.
+    fails before writing anything, leaving the table as it was.
     Each call starts from the target alone; returns the table read back.
     """
     table = SnapshotTable(spark, table_path)
     stamped_target = cdc_stamp(target, schema.FLAG_TARGET, as_of)
     stamped_source = cdc_stamp(source, schema.FLAG_SOURCE, as_of)
+    # Refuse conflicting input before anything is written.
+    check_unique_matches(stamped_target, stamped_source, key)
     table.overwrite(stamped_target, evolve=True)
     current = table.read()
-    check_unique_matches(current, stamped_source, key)
     table.overwrite(merge_upsert(current, stamped_source, key, check=False))
     return table.read()

@@ -62,3 +62,20 @@ def test_diff_counts_and_changed_columns(spark):
     assert cells == [("chg", "status", "success", "failed"), ("chg", "version", "v1.0", None)]
     trans = {(r.old_version, r.new_version): r.keys for r in merge.version_transitions(raw, mod).collect()}
     assert trans == {("v1.0", "v1.0"): 1, ("v1.0", None): 1}
+
+
+def test_apply_cdc_conflict_leaves_table_untouched(spark, tmp_dir):
+    from logsieve.plans.cdc import apply_cdc
+    from logsieve.sources.snapshots import SnapshotTable
+
+    path = f"{tmp_dir}/table"
+    raw = parse_time_column(frame(spark, [record(log_id="a"), record(log_id="n")]))
+    mod = parse_time_column(frame(spark, [record(log_id="a", version="v2.0"), record(log_id="m")]))
+    first = apply_cdc(spark, raw, mod, path, AS_OF)
+    assert sorted((r.log_id, r.cdc_flag, r.version) for r in first.collect()) == [
+        ("a", "updated", "v1.0"), ("m", "inserted", "v1.0"), ("n", "updated", "v1.0")]
+    versions = SnapshotTable(spark, path).versions()
+    clash = parse_time_column(frame(spark, [record(log_id="m"), record(log_id="m", user_id="u2")]))
+    with pytest.raises(merge.MergeConflictError):
+        apply_cdc(spark, clash, mod, path, AS_OF)
+    assert SnapshotTable(spark, path).versions() == versions
