@@ -359,3 +359,18 @@ def failure_risk_model(spark: SparkSession, data_dir: str, holdout: float = 0.2,
     split_us = clean.agg(F.percentile_approx(F.unix_micros("timestamp"), 1 - holdout, 10000)).first()[0]
     split_at = datetime.fromtimestamp(split_us / 1_000_000, tz=schema.DEFAULT_AS_OF.tzinfo)
     return failure_risk(clean, split_at)
+
+
+# -- profiles -------------------------------------------------------------------
+def action_variants(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Raw action spellings that merge under case, space and invisible-character normalisation."""
+    from logsieve.operators.profiles import action_variants as variants
+
+    return variants(raw_logs(spark, data_dir), as_of)
+
+
+def region_hopping_users(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Users seen in more than one region on one day, over clean rows."""
+    from logsieve.operators.profiles import region_hopping_users as hopping
+
+    return hopping(clean_records(spark, data_dir, as_of))

@@ -353,3 +353,16 @@ SELECT file_name, line_no, received_at, log_id, timestamp,
 FROM timed WHERE ts IS NOT NULL AND epoch_us(received_at) - epoch_us(ts) > 86400000000"""
 
 RAW_LOGS = f"SELECT {_COLS} FROM app_logs"
+
+ACTION_VARIANTS = f"""{_WITH_FLAGS},
+g AS (
+  SELECT lower(trim(regexp_replace(regexp_replace(action, '\\p{{Cf}}', '', 'g'), '[\\t\\n\\x0B\\f\\r ]+', ' ', 'g'))) AS normalized_action,
+    action, count(*) AS rows, count_if(NOT ({_ANY_FAILED})) AS clean_rows
+  FROM flags WHERE action IS NOT NULL GROUP BY ALL
+)
+SELECT normalized_action, action, rows, clean_rows FROM g
+WHERE normalized_action IN (SELECT normalized_action FROM g GROUP BY 1 HAVING count(*) > 1)"""
+
+REGION_HOPPING_USERS = f"""{_WITH_CLEAN}
+SELECT user_id, CAST(timestamp AS DATE) AS date, count(DISTINCT region) AS regions, count(*) AS events
+FROM clean GROUP BY ALL HAVING count(DISTINCT region) > 1"""

@@ -56,6 +56,8 @@ CASES = {
     "view_region_in": (jobs.view_region_in, sql.VIEW_REGION_IN),
     "view_failed_status": (jobs.view_failed_status, sql.VIEW_FAILED_STATUS),
     "etl_job": (jobs.etl_job, sql.MERGE_UPSERT),
+    "action_variants": (jobs.action_variants, sql.ACTION_VARIANTS),
+    "region_hopping_users": (jobs.region_hopping_users, sql.REGION_HOPPING_USERS),
 }
 for _rule, _sql in sql.RULE_FAILURES.items():
     CASES[f"dq_{_rule}"] = (getattr(jobs, f"dq_{_rule}"), _sql)

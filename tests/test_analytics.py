@@ -125,3 +125,27 @@ def test_risk_model_learns_a_planted_signal(spark):
     by_action = {r.action: r.risk for r in scored.groupBy("action").agg(F.avg("failure_risk").alias("risk")).collect()}
     assert by_action["upload"] > 0.45 and by_action["view"] < 0.15
     assert scored.count() == 600
+
+
+def test_action_variants_group_spellings(spark):
+    from logsieve.operators.profiles import action_variants
+
+    # Made-up spellings, including a zero-width space and a tab.
+    rows = [record(log_id=f"v{i}", action=a) for i, a in enumerate(["login", "Login", " LOGIN", "log\tin", "view",
+                                                                    "view\u200b", "click", None])]
+    got = sorted((r.normalized_action, r.action, r.rows, r.clean_rows) for r in action_variants(frame(spark, rows), AS_OF).collect())
+    # "log\tin" becomes "log in", written only one way, so it is not listed.
+    assert got == [("login", " LOGIN", 1, 1), ("login", "Login", 1, 1),
+                   ("login", "login", 1, 1), ("view", "view", 1, 1), ("view", "view\u200b", 1, 1)]
+
+
+def test_region_hopping_users(spark):
+    from logsieve.operators.profiles import region_hopping_users
+
+    rows = [record(log_id="h1", user_id="a", region="IN"), record(log_id="h2", user_id="a", region="US"),
+            record(log_id="h3", user_id="a", region=None), record(log_id="h4", user_id="b", region="IN"),
+            record(log_id="h5", user_id="b", region=None),
+            record(log_id="h6", user_id="c", region="EU", timestamp="2024-03-02T10:00:00Z"),
+            record(log_id="h7", user_id="c", region="AU")]
+    got = [tuple(r) for r in region_hopping_users(_clean(spark, rows)).collect()]
+    assert [(u, str(d), n, e) for u, d, n, e in got] == [("a", "2024-03-01", 2, 3)]
