@@ -93,7 +93,7 @@ def _record_key() -> F.Column:
 
 def _key_tracker(columns: tuple[str, ...]):
     """State function for one record key: count records, remember the first,
-    emit +1/-1 when the key's verdict flips.
+    emit +1/-1 when the key's clean status changes.
 
     Built as a closure over plain values so Spark ships it to Python workers
     by value; workers need pandas, not this package.

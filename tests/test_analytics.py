@@ -33,7 +33,10 @@ def test_report_suite_matches_single_reports(spark):
                    status=["success", "failed"][i % 3 == 0]) for i in range(20)]
     df = _clean(spark, rows)
     suite = reports.report_suite(df)
-    by = lambda name: {(r.group1, r.group2): r["count"] for r in suite.where(F.col("report") == name).collect()}
+
+    def by(name):
+        return {(r.group1, r.group2): r["count"] for r in suite.where(F.col("report") == name).collect()}
+
     assert by("count_by_action") == {(r.action, None): r["count"] for r in reports.count_by_action(df).collect()}
     assert by("filter_in_success") == {(None, None): reports.filter_region_status(df).count()}
     assert by("version_usage") == {("v1.0", None): 20}

@@ -11,7 +11,7 @@ from rows import frame, record
 
 AS_OF = datetime(2025, 1, 1, tzinfo=timezone.utc)
 
-# The five JSON records of the reference pipeline case (values made up there).
+# Five made-up records that each fail some rule; the first fails only by sharing its key.
 PIPELINE_CASE = [
     ("log1", "2025-10-18T08:00:00Z", "user_123", "login", "success", "192.168.1.1", "IN", "v1.0"),
     ("log2", "2025-10-18T08:01:00Z", None, "logout", "success", "192.168.1.2", "US", "v1.0"),
@@ -76,7 +76,10 @@ def test_cleaning_is_idempotent_and_partitioning_does_not_matter(spark):
     once = quality.clean_records(df, AS_OF)
     twice = quality.clean_records(once, AS_OF)
     spread = quality.clean_records(df.repartition(7), AS_OF)
-    key = lambda rs: sorted(map(tuple, rs), key=str)
+
+    def key(rows):
+        return sorted(map(tuple, rows), key=str)
+
     assert key(once.collect()) == key(twice.collect()) == key(spread.collect())
     assert once.count() == 29
 
