@@ -24,7 +24,7 @@ from logsieve.operators.quality import annotate, bad_records as _bad_records
 from logsieve.operators.rules import RULES_BY_NAME
 from logsieve.plans.cdc import apply_cdc
 from logsieve.plans.clean_job import run_clean_job
-from logsieve.session import run_dir, use_utc
+from logsieve.session import run_dir, shared_dir, use_utc
 from logsieve.sources import files, landed
 from logsieve.sources.logs import LANDED_LINES, MODIFIED_LOGS, RAW_LOGS, read_logs, read_table, table_path
 from logsieve.sources.snapshots import SnapshotTable
@@ -183,8 +183,19 @@ def shared_ip_user_groups(spark: SparkSession, data_dir: str, as_of: AsOf = None
 
 
 # -- snapshots compared -------------------------------------------------------
-def _both_clean(spark, data_dir, as_of):
-    return clean_records(spark, data_dir, as_of), clean_modified_records(spark, data_dir, as_of)
+def _both_clean(spark, data_dir, as_of, materialize: bool = False):
+    """Clean rows of both snapshots.
+
+    With ``materialize`` each is computed once and checkpointed to the shared
+    checkpoint folder, for jobs that read their inputs several times (the
+    conflict check and both halves of an upsert); this also cuts lineage, so a
+    lost executor never recomputes the rules.
+    """
+    raw, mod = clean_records(spark, data_dir, as_of), clean_modified_records(spark, data_dir, as_of)
+    if materialize:
+        shared_dir(spark)
+        return raw.checkpoint(), mod.checkpoint()
+    return raw, mod
 
 
 def merge_counts(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
@@ -209,7 +220,7 @@ def cdc_stamp(spark: SparkSession, data_dir: str, flag: str = schema.FLAG_SOURCE
 
 def merge_upsert(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
     """Raw clean rows ('updated') upserted into modified clean rows ('inserted')."""
-    raw, mod = _both_clean(spark, data_dir, as_of)
+    raw, mod = _both_clean(spark, data_dir, as_of, materialize=True)
     target = merge.cdc_stamp(mod, schema.FLAG_TARGET, as_of)
     source = merge.cdc_stamp(raw, schema.FLAG_SOURCE, as_of)
     return merge.merge_upsert(target, source)
@@ -217,7 +228,7 @@ def merge_upsert(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> Data
 
 def merge_newer_wins(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
     """Modified clean rows ('updated') upserted into raw clean rows ('inserted')."""
-    raw, mod = _both_clean(spark, data_dir, as_of)
+    raw, mod = _both_clean(spark, data_dir, as_of, materialize=True)
     target = merge.cdc_stamp(raw, schema.FLAG_TARGET, as_of)
     source = merge.cdc_stamp(mod, schema.FLAG_SOURCE, as_of)
     return merge.merge_upsert(target, source)
@@ -282,7 +293,7 @@ def table_scan_latest(spark: SparkSession, data_dir: str, as_of: AsOf = None) ->
 
 
 def cdc_apply(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
-    raw, mod = _both_clean(spark, data_dir, as_of)
+    raw, mod = _both_clean(spark, data_dir, as_of, materialize=True)
     return apply_cdc(spark, raw, mod, f"{run_dir(spark, 'cdc_apply')}/logs", as_of)
 
 
