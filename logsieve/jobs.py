@@ -385,3 +385,10 @@ def region_hopping_users(spark: SparkSession, data_dir: str, as_of: AsOf = None)
     from logsieve.operators.profiles import region_hopping_users as hopping
 
     return hopping(clean_records(spark, data_dir, as_of))
+
+
+def user_sessions(spark: SparkSession, data_dir: str, gap_minutes: int = 30, as_of: AsOf = None) -> DataFrame:
+    """Per user, sessions of clean rows split at gaps longer than ``gap_minutes``."""
+    from logsieve.operators.profiles import user_sessions as sessions
+
+    return sessions(clean_records(spark, data_dir, as_of), gap_minutes)

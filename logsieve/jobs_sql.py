@@ -366,3 +366,18 @@ WHERE normalized_action IN (SELECT normalized_action FROM g GROUP BY 1 HAVING co
 REGION_HOPPING_USERS = f"""{_WITH_CLEAN}
 SELECT user_id, CAST(timestamp AS DATE) AS date, count(DISTINCT region) AS regions, count(*) AS events
 FROM clean GROUP BY ALL HAVING count(DISTINCT region) > 1"""
+
+USER_SESSIONS = f"""{_WITH_CLEAN},
+gaps AS (
+  SELECT user_id, timestamp,
+    CASE WHEN lag(timestamp) OVER w IS NULL
+           OR epoch_us(timestamp) - epoch_us(lag(timestamp) OVER w) > 1800000000 THEN 1 ELSE 0 END AS new_session
+  FROM clean WINDOW w AS (PARTITION BY user_id ORDER BY timestamp)
+),
+numbered AS (
+  SELECT user_id, timestamp,
+    sum(new_session) OVER (PARTITION BY user_id ORDER BY timestamp ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS session_no
+  FROM gaps
+)
+SELECT user_id, min(timestamp) AS session_start, max(timestamp) AS session_end, count(*) AS events
+FROM numbered GROUP BY user_id, session_no"""

@@ -58,6 +58,7 @@ CASES = {
     "etl_job": (jobs.etl_job, sql.MERGE_UPSERT),
     "action_variants": (jobs.action_variants, sql.ACTION_VARIANTS),
     "region_hopping_users": (jobs.region_hopping_users, sql.REGION_HOPPING_USERS),
+    "user_sessions": (jobs.user_sessions, sql.USER_SESSIONS),
 }
 for _rule, _sql in sql.RULE_FAILURES.items():
     CASES[f"dq_{_rule}"] = (getattr(jobs, f"dq_{_rule}"), _sql)

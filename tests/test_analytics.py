@@ -152,3 +152,26 @@ def test_region_hopping_users(spark):
             record(log_id="h7", user_id="c", region="AU")]
     got = [tuple(r) for r in region_hopping_users(_clean(spark, rows)).collect()]
     assert [(u, str(d), n, e) for u, d, n, e in got] == [("a", "2024-03-01", 2, 3)]
+
+
+def test_user_sessions_cross_hours_and_respect_the_gap(spark):
+    from logsieve.operators.profiles import user_sessions
+
+    start = datetime(2024, 3, 1, 9, 50, 0, tzinfo=timezone.utc)
+    times = {
+        # every 20 minutes for three hours: one session across four hour buckets
+        "steady": [start + timedelta(minutes=20 * i) for i in range(10)],
+        # a gap of exactly 30 minutes continues, 30 minutes and one second splits
+        "edge": [start, start + timedelta(minutes=30), start + timedelta(minutes=60, seconds=1)],
+        # two hours of silence between hour buckets
+        "gap": [start, start + timedelta(hours=2, minutes=5), start + timedelta(hours=2, minutes=6)],
+    }
+    rows = [record(log_id=f"{u}{i}", user_id=u, timestamp=t.strftime("%Y-%m-%dT%H:%M:%SZ"))
+            for u, ts in times.items() for i, t in enumerate(ts)]
+    got = sorted((r.user_id, r.session_start.strftime("%H:%M:%S"), r.session_end.strftime("%H:%M:%S"), r.events)
+                 for r in user_sessions(_clean(spark, rows)).collect())
+    assert got == [
+        ("edge", "09:50:00", "10:20:00", 2), ("edge", "10:50:01", "10:50:01", 1),
+        ("gap", "09:50:00", "09:50:00", 1), ("gap", "11:55:00", "11:56:00", 2),
+        ("steady", "09:50:00", "12:50:00", 10),
+    ]
