@@ -28,23 +28,26 @@ from logsieve.session import run_dir, shared_dir, use_utc
 from logsieve.sources import files, landed
 from logsieve.sources.logs import LANDED_LINES, MODIFIED_LOGS, RAW_LOGS, read_logs, read_table, table_path
 from logsieve.sources.snapshots import SnapshotTable
-from logsieve.sources.tables import TableStore
+from logsieve.sources.tables import CLEAN_LOG_VIEWS, TableStore
 
 AsOf = datetime | str | None
 
 
 # -- inputs -------------------------------------------------------------------
 def raw_logs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw log snapshot, eight strings per row, session set to UTC."""
     use_utc(spark)
     return read_logs(spark, table_path(data_dir, RAW_LOGS))
 
 
 def modified_logs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The later log snapshot, eight strings per row, session set to UTC."""
     use_utc(spark)
     return read_logs(spark, table_path(data_dir, MODIFIED_LOGS))
 
 
 def landed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed JSON lines: file_name, line_no, received_at and the raw body."""
     use_utc(spark)
     return read_table(spark, data_dir, LANDED_LINES)
 
@@ -82,38 +85,47 @@ dq_future_timestamp = _rule("future_timestamp")
 
 
 def dq_annotate(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Every raw row, repeats kept, with the list of rules it fails (empty when clean)."""
     return annotate(raw_logs(spark, data_dir), as_of)
 
 
 def bad_records(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
+    """One row per (raw row, failed rule), time kept as text; the rejected-rows bag."""
     return _bad_records(raw_logs(spark, data_dir), as_of)
 
 
 def fill_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw rows with NULL fields replaced by the fixed defaults; nothing else changes."""
     return quality.fill_defaults(raw_logs(spark, data_dir))
 
 
 def drop_null_user_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw rows that have a user_id (empty counts), time parsed."""
     return quality.drop_null_user_id(raw_logs(spark, data_dir))
 
 
 def parse_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw rows with the time text replaced by its UTC instant, NULL when invalid."""
     return quality.parse_time_column(raw_logs(spark, data_dir))
 
 
 def dq_run_counts(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
+    """The five totals of a cleaning run as one row: raw, with user, bad, filled bad, clean."""
     return quality.run_counts(raw_logs(spark, data_dir), as_of)
 
 
 def dq_rule_counts(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Rows failing each rule, one row per rule, zero included."""
     return quality.rule_counts(raw_logs(spark, data_dir), as_of)
 
 
 def dq_daily_rule_counts(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Rule failures per UTC event day (NULL for an invalid time) and rule."""
     return quality.daily_rule_counts(raw_logs(spark, data_dir), as_of)
 
 
 def dq_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per repeated log_id: rows sharing it and distinct full rows among them."""
     return quality.duplicate_groups(raw_logs(spark, data_dir))
 
 
@@ -121,64 +133,79 @@ def dq_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def filter_region_status(
     spark: SparkSession, data_dir: str, region: str = "IN", status: str = "success", as_of: AsOf = None
 ) -> DataFrame:
+    """Clean rows of one region with one status (by default IN and success)."""
     return reports.filter_region_status(clean_records(spark, data_dir, as_of), region, status)
 
 
 def count_by_action(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Clean rows per action, largest first."""
     return reports.count_by_action(clean_records(spark, data_dir, as_of))
 
 
 def daily_action_summary(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Clean rows per UTC day and action, ordered by day then action."""
     return reports.daily_action_summary(clean_records(spark, data_dir, as_of))
 
 
 def top_active_users(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Clean rows per user, most active first, every user."""
     return reports.top_active_users(clean_records(spark, data_dir, as_of))
 
 
 def top_k_users(spark: SparkSession, data_dir: str, k: int = 10, as_of: AsOf = None) -> DataFrame:
+    """The k most active users over clean rows, ranked, ties by user_id."""
     return reports.top_k_users(clean_records(spark, data_dir, as_of), k)
 
 
 def version_usage_stats(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Clean rows per app version, largest first, NULL its own group."""
     return reports.version_usage_stats(clean_records(spark, data_dir, as_of))
 
 
 def region_status_pivot(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Per region, clean rows with status failed and with status success."""
     return reports.region_status_pivot(clean_records(spark, data_dir, as_of))
 
 
 def region_failure_rate(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Per region, clean rows, failed rows and their ratio."""
     return reports.region_failure_rate(clean_records(spark, data_dir, as_of))
 
 
 def hourly_activity(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Clean rows per UTC hour and region."""
     return reports.hourly_activity(clean_records(spark, data_dir, as_of))
 
 
 def user_daily_activity(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Clean rows and failed rows per user and UTC day."""
     return reports.user_daily_activity(clean_records(spark, data_dir, as_of))
 
 
 def report_suite(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
+    """The six activity reports over clean rows, stacked as (report, group1, group2, count)."""
     return reports.report_suite(clean_records(spark, data_dir, as_of))
 
 
 def approx_distinct_users_daily(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Per UTC day: clean rows and an estimate of distinct users."""
     return sketches.approx_distinct_users_daily(clean_records(spark, data_dir, as_of))
 
 
 def approx_heavy_users(
     spark: SparkSession, data_dir: str, share: float = 0.01, error: float = 0.001, as_of: AsOf = None
 ) -> DataFrame:
+    """Users holding at least ``share`` of the clean rows, with their counts."""
     return sketches.heavy_users(clean_records(spark, data_dir, as_of), share, error)
 
 
 def approx_user_activity_quantiles(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Per region: users and percentiles of clean rows per user."""
     return sketches.user_activity_quantiles(clean_records(spark, data_dir, as_of))
 
 
 def shared_ip_user_groups(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Groups of users linked, directly or through others, by a shared address."""
     return graph.shared_address_groups(clean_records(spark, data_dir, as_of))
 
 
@@ -199,22 +226,27 @@ def _both_clean(spark, data_dir, as_of, materialize: bool = False):
 
 
 def merge_counts(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
+    """What merging the two clean snapshots does: matched, changed, one-sided and NULL-key counts."""
     return merge.merge_counts(*_both_clean(spark, data_dir, as_of))
 
 
 def snapshot_diff(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Each log_id of the two clean snapshots as added, removed, changed or unchanged."""
     return merge.snapshot_diff(*_both_clean(spark, data_dir, as_of))
 
 
 def changed_columns(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
+    """For log_ids in both clean snapshots, each changed column with old and new value."""
     return merge.changed_columns(*_both_clean(spark, data_dir, as_of))
 
 
 def version_transitions(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Log_ids per (old version, new version) between the two clean snapshots."""
     return merge.version_transitions(*_both_clean(spark, data_dir, as_of))
 
 
 def cdc_stamp(spark: SparkSession, data_dir: str, flag: str = schema.FLAG_SOURCE, as_of: AsOf = None) -> DataFrame:
+    """Clean rows with event_time = as_of and a constant cdc_flag."""
     return merge.cdc_stamp(clean_records(spark, data_dir, as_of), flag, as_of)
 
 
@@ -236,6 +268,7 @@ def merge_newer_wins(spark: SparkSession, data_dir: str, as_of: AsOf = None) ->
 
 # -- layout and published files -----------------------------------------------
 def salted_repartition(spark: SparkSession, data_dir: str, buckets: int = 10, as_of: AsOf = None) -> DataFrame:
+    """Clean rows with a stable salt, repartitioned on (user_id, salt)."""
     return layout.salted_repartition(clean_records(spark, data_dir, as_of), buckets)
 
 
@@ -256,6 +289,7 @@ def cluster_by_user(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> D
 
 
 def read_region_partition(spark: SparkSession, data_dir: str, region: str | None = "IN", as_of: AsOf = None) -> DataFrame:
+    """One region's clean rows read back from the region-partitioned folder, pruning the others."""
     out = f"{run_dir(spark, 'read_region_partition')}/clean"
     clean = clean_records(spark, data_dir, as_of)
     files.write_partitioned(clean, out)
@@ -263,12 +297,14 @@ def read_region_partition(spark: SparkSession, data_dir: str, region: str | None
 
 
 def dq_clean_job(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Clean the raw snapshot, publish it by region clustered by user, record run counts; returns the stored rows."""
     out = f"{run_dir(spark, 'dq_clean_job')}/clean"
     return run_clean_job(spark, raw_logs(spark, data_dir), out, as_of).clean
 
 
 # -- snapshot table -----------------------------------------------------------
 def table_overwrite(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
+    """A snapshot table holding clean raw rows, replaced by the clean modified rows; read back."""
     raw, mod = _both_clean(spark, data_dir, as_of)
     table = SnapshotTable(spark, f"{run_dir(spark, 'table_overwrite')}/logs")
     table.overwrite(raw)
@@ -277,6 +313,7 @@ def table_overwrite(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> D
 
 
 def table_overwrite_evolve(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
+    """The table overwritten with stamped clean modified rows, its schema widened; read back."""
     raw, mod = _both_clean(spark, data_dir, as_of)
     table = SnapshotTable(spark, f"{run_dir(spark, 'table_overwrite_evolve')}/logs")
     table.overwrite(raw)
@@ -285,6 +322,7 @@ def table_overwrite_evolve(spark: SparkSession, data_dir: str, as_of: AsOf = Non
 
 
 def table_scan_latest(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
+    """The latest complete snapshot of a table written twice; read with the declared schema."""
     raw, mod = _both_clean(spark, data_dir, as_of)
     table = SnapshotTable(spark, f"{run_dir(spark, 'table_scan_latest')}/logs")
     table.overwrite(raw)
@@ -293,6 +331,7 @@ def table_scan_latest(spark: SparkSession, data_dir: str, as_of: AsOf = None) ->
 
 
 def cdc_apply(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Stamp both clean snapshots, write the modified one as the table, merge the raw one in."""
     raw, mod = _both_clean(spark, data_dir, as_of, materialize=True)
     return apply_cdc(spark, raw, mod, f"{run_dir(spark, 'cdc_apply')}/logs", as_of)
 
@@ -303,15 +342,18 @@ def _store(spark: SparkSession, name: str) -> TableStore:
 
 
 def clean_logs_load(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
+    """The clean_logs table replaced by the clean raw rows; read back."""
     return _store(spark, "clean_logs_load").replace("clean_logs", clean_records(spark, data_dir, as_of))
 
 
 def dirty_logs_load(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
+    """The dirty_logs table replaced by filled rejected raw rows, time as text; read back."""
     bad = _bad_records(raw_logs(spark, data_dir), as_of).drop(quality.RULE)
     return _store(spark, "dirty_logs_load").replace("dirty_logs", quality.fill_defaults(bad))
 
 
 def log_summary(spark: SparkSession, data_dir: str, as_of: AsOf = None, run_id: str | None = None) -> DataFrame:
+    """One (total, failed) row appended to log_summary_table for this run; returns that row."""
     store = _store(spark, "log_summary")
     clean_logs = store.replace("clean_logs", clean_records(spark, data_dir, as_of))
     return store.append_for_run("log_summary_table", reports.log_summary(clean_logs), run_id or uuid.uuid4().hex)
@@ -323,6 +365,10 @@ def _view(name: str):
         store.replace("clean_logs", clean_records(spark, data_dir, as_of))
         return store.create_views("clean_logs")[name]
 
+    job.__doc__ = (
+        f"Clean rows through the named view {name} over a freshly loaded clean_logs table "
+        f"(condition: {CLEAN_LOG_VIEWS[name]})."
+    )
     return job
 
 
@@ -336,14 +382,17 @@ view_failed_status.__name__ = "view_failed_status"
 
 # -- landed JSON lines --------------------------------------------------------
 def read_json_logs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records of landed JSON lines with their file, line and arrival time."""
     return landed.parse_landed_lines(landed_lines(spark, data_dir))
 
 
 def json_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Non-empty landed lines that are not a JSON object or array of objects."""
     return landed.quarantine_lines(landed_lines(spark, data_dir))
 
 
 def json_key_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per top-level key in landed records: how many records carry it, and whether the schema knows it."""
     return landed.json_key_coverage(landed_lines(spark, data_dir))
 
 
