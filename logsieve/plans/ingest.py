@@ -6,7 +6,8 @@ writes three things under the table folder, each in its own run subfolder:
 
 * ``records/run=<id>``     parsed records with their file, line and arrival
 * ``quarantine/run=<id>``  non-empty lines that are not JSON log records
-* ``loaded/run=<id>``      the (file_name, line_no) pairs the run consumed
+* ``loaded/run=<id>``      the (file_name, line_no) pairs the run consumed,
+                           partitioned by arrival date
 
 The ``loaded`` entry is written last; its ``_SUCCESS`` marker is the run's
 commit. Readers only look at records and quarantine rows of committed runs,
@@ -49,7 +50,14 @@ QUARANTINE_SCHEMA = T.StructType(
         T.StructField("body", T.StringType()),
     ]
 )
-LOADED_SCHEMA = T.StructType([T.StructField("file_name", T.StringType()), T.StructField("line_no", T.LongType())])
+ARRIVAL_DATE = "arrival_date"
+LOADED_SCHEMA = T.StructType(
+    [
+        T.StructField("file_name", T.StringType()),
+        T.StructField("line_no", T.LongType()),
+        T.StructField(ARRIVAL_DATE, T.DateType()),
+    ]
+)
 
 
 class LandedLogTable:
@@ -84,22 +92,49 @@ class LandedLogTable:
     def quarantine(self) -> DataFrame:
         return self._read("quarantine", QUARANTINE_SCHEMA)
 
-    def loaded(self) -> DataFrame:
-        return self._read("loaded", LOADED_SCHEMA)
+    def loaded(self, arrival_dates: list | None = None) -> DataFrame:
+        """(file_name, line_no, arrival_date) of committed lines, optionally of some arrival dates only.
+
+        The ledger is partitioned by arrival date, so restricting the dates
+        reads only those folders instead of the whole history.
+        """
+        runs = self.committed_runs()
+        if not runs:
+            return self.spark.createDataFrame([], LOADED_SCHEMA)
+        # Both run and arrival date are folder levels; filtering on them prunes
+        # folders, and runs that never committed are left out.
+        schema = T.StructType(LOADED_SCHEMA.fields + [T.StructField(RUN, T.StringType())])
+        ledger = self.spark.read.schema(schema).parquet(f"{self.path}/loaded").where(F.col(RUN).isin(runs))
+        if arrival_dates is not None:
+            ledger = ledger.where(F.col(ARRIVAL_DATE).isin(arrival_dates))
+        return ledger.select(*LOADED_SCHEMA.fieldNames())
 
     def load(self, lines: DataFrame, on_step: Callable[[str], None] | None = None) -> str:
         """Load the not-yet-loaded lines of ``lines`` as one run; returns its id."""
         use_utc(self.spark)
         done = on_step or (lambda _step: None)
         run_id = uuid.uuid4().hex
-        fresh = first_delivery(lines).join(self.loaded(), on=LINE_KEY, how="left_anti")
-        fresh = fresh.select("file_name", "line_no", "received_at", "body").persist(StorageLevel.MEMORY_AND_DISK)
+        # Copies of a line are identical, arrival time included, so only the
+        # ledger folders of the arrival dates in this input can hold them.
+        unique = first_delivery(lines).withColumn(ARRIVAL_DATE, F.to_date(F.col("received_at").cast(T.TimestampType())))
+        dates = [r[0] for r in unique.select(ARRIVAL_DATE).distinct().collect()]
+        fresh = unique.join(self.loaded(dates), on=[*LINE_KEY, ARRIVAL_DATE], how="left_anti")
+        fresh = fresh.select("file_name", "line_no", "received_at", "body", ARRIVAL_DATE).persist(
+            StorageLevel.MEMORY_AND_DISK
+        )
         try:
             parse_landed_lines(fresh).write.mode("overwrite").parquet(f"{self.path}/records/{RUN}={run_id}")
             done("records")
             quarantine_lines(fresh).write.mode("overwrite").parquet(f"{self.path}/quarantine/{RUN}={run_id}")
             done("quarantine")
-            fresh.select(*LINE_KEY).write.mode("overwrite").parquet(f"{self.path}/loaded/{RUN}={run_id}")
+            # One ledger file per arrival date and run keeps the folder count low.
+            (
+                fresh.select(*LINE_KEY, ARRIVAL_DATE)
+                .repartition(ARRIVAL_DATE)
+                .write.mode("overwrite")
+                .partitionBy(ARRIVAL_DATE)
+                .parquet(f"{self.path}/loaded/{RUN}={run_id}")
+            )
             done("loaded")
         finally:
             fresh.unpersist()
