@@ -23,3 +23,16 @@ def test_report_suite_is_one_aggregation_over_one_scan(spark, data_root):
     plan = report_suite(clean_records(df)).select("report")
     text = plan._jdf.queryExecution().optimizedPlan().toString()
     assert text.count("Expand") == 1
+
+
+def test_null_keys_are_spread_in_the_key_count_join(spark, data_root):
+    """Without broadcasts, the key-count join must use (log_id, spread) on both sides."""
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        df = read_logs(spark, f"{data_root}/sf0.001/app_logs.parquet")
+        plan = _plan(annotate(df))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+    join = [line for line in plan.split("\n") if "SortMergeJoin" in line][0]
+    assert join.count("__spread") == 2, join
