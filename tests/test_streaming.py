@@ -71,13 +71,26 @@ def test_stream_matches_batch_definition_and_running_counts(spark, tmp_dir):
 
 def test_restart_resumes_without_doubling(spark, tmp_dir):
     landing = f"{tmp_dir}/landing"
-    _land(spark, landing)
+    staged = f"{tmp_dir}/staged"
+    _land(spark, staged)
     paths = cs.StreamPaths(f"{tmp_dir}/out")
-    # First run sees only the first file group, then the job is restarted on more input.
-    cs.start_clean_stream(cs.read_landing(spark, f"{landing}/part-0000"), paths).awaitTermination()
-    cs.start_clean_stream(cs.read_landing(spark, f"{landing}/part-0000"), paths).awaitTermination()
-    first = _rows(cs.current_clean(spark, paths))
-    assert sorted(r[0] for r in first) == ["a", "b"]
+
+    def arrive(i):
+        spark.read.parquet(f"{staged}/part-{i:04d}").coalesce(1).write.mode("overwrite").parquet(
+            f"{landing}/part-{i:04d}"
+        )
+
+    arrive(0)
+    cs.start_clean_stream(cs.read_landing(spark, f"{landing}/*"), paths).awaitTermination()
+    assert sorted(r[0] for r in _rows(cs.current_clean(spark, paths))) == ["a", "b"]
+    # More files land; the restarted job picks up after its last committed batch.
+    arrive(1)
+    arrive(2)
+    cs.start_clean_stream(cs.read_landing(spark, f"{landing}/*"), paths).awaitTermination()
+    assert _rows(cs.current_clean(spark, paths)) == _rows(_expected(spark, staged))
+    # Running again with nothing new changes nothing.
+    cs.start_clean_stream(cs.read_landing(spark, f"{landing}/*"), paths).awaitTermination()
+    assert _rows(cs.current_clean(spark, paths)) == _rows(_expected(spark, staged))
 
 
 def test_late_records(spark, tmp_dir):
