@@ -99,3 +99,18 @@ def test_table_store_replace_twice_keeps_one_copy_and_views_follow(spark, tmp_di
     store.append_for_run("log_summary_table", spark.createDataFrame([(6, 2)], "total_logs long, failed_logs long"), "r1")
     store.append_for_run("log_summary_table", spark.createDataFrame([(7, 3)], "total_logs long, failed_logs long"), "r2")
     assert sorted(tuple(r) for r in store.read("log_summary_table").collect()) == [(6, 2, "r1"), (7, 3, "r2")]
+
+
+def test_clustered_write_spreads_a_hot_user_over_sorted_files(spark, tmp_dir):
+    rows = [record(log_id=f"h{i}", user_id="hot" if i % 5 else f"u{i % 40:02d}", region="IN") for i in range(2000)]
+    df = parse_time_column(frame(spark, rows))
+    files.write_partitioned(cluster_by_user(df, 8), f"{tmp_dir}/hot")
+    part_files = glob.glob(f"{tmp_dir}/hot/*/*.parquet")
+    with_hot = 0
+    for f in part_files:
+        users = pq.ParquetFile(f).read(columns=["user_id"]).column("user_id").to_pylist()
+        assert users == sorted(users)
+        with_hot += "hot" in users
+    assert with_hot >= 4
+    back = files.read_partitioned(spark, f"{tmp_dir}/hot", df.schema)
+    assert back.count() == 2000
