@@ -18,7 +18,7 @@ from logsieve.llm.common import stored, table
 def keep_good_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that the quality rules reject."""
     model = quality.fit(docs, table(spark, folder, "labels").where("quality = 1"))
-    return quality.measure(docs, model).where("kept").select(*docs.columns)
+    return quality.keep_good(docs, model)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
