@@ -3,7 +3,6 @@
 from logsieve.functions.columns import (
     event_time,
     is_blank,
-    is_not_blank,
     null_safe_differs,
     time_text,
     utc_date,
@@ -12,7 +11,6 @@ from logsieve.functions.columns import (
 __all__ = [
     "event_time",
     "is_blank",
-    "is_not_blank",
     "null_safe_differs",
     "time_text",
     "utc_date",

@@ -23,7 +23,8 @@ def event_time(c: Column, dtype: T.DataType = T.StringType()) -> Column:
         return c
     if isinstance(dtype, T.TimestampNTZType):
         return c.cast(T.TimestampType())
-    return F.try_to_timestamp(c, F.lit(TIME_PATTERN))
+    # The pattern alone would also take a signed year of any length.
+    return F.when(c.rlike(r"\A[0-9]{4}-") & (F.length(c) == 20), F.try_to_timestamp(c, F.lit(TIME_PATTERN)))
 
 
 def is_blank(c: Column) -> Column:
@@ -35,10 +36,6 @@ def is_blank(c: Column) -> Column:
     return F.coalesce(F.trim(c) == F.lit(""), F.lit(True))
 
 
-def is_not_blank(c: Column) -> Column:
-    return ~is_blank(c)
-
-
 def null_safe_differs(a: Column, b: Column) -> Column:
     """True when the values differ, a NULL on one side only counting as a difference."""
     return ~a.eqNullSafe(b)

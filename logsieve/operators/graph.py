@@ -18,18 +18,26 @@ from pyspark.sql import functions as F
 from logsieve.session import shared_dir
 
 
+def _spread_join(rows: DataFrame, groups: DataFrame, key: str, by: str, ways: int = 16) -> DataFrame:
+    """Join rows with the one line of their group, dealing a large group to ``ways`` tasks.
+
+    The line of each group is repeated, and every row picks a repetition by a hash of ``by``.
+    """
+    left = rows.withColumn("_way", F.pmod(F.xxhash64(by), F.lit(ways)).cast("int"))
+    right = groups.withColumn("_way", F.explode(F.sequence(F.lit(0), F.lit(ways - 1))))
+    return left.join(right, on=[key, "_way"]).drop("_way")
+
+
 def _edges(clean: DataFrame, node: str, via: str) -> DataFrame:
     pairs = clean.where(F.col(node).isNotNull() & F.col(via).isNotNull()).select(node, via).distinct()
     hub = pairs.groupBy(via).agg(F.min(node).alias("hub"))
-    star = pairs.join(hub, on=via).where(F.col(node) != F.col("hub")).select(
+    star = _spread_join(pairs, hub, via, node).where(F.col(node) != F.col("hub")).select(
         F.col(node).alias("src"), F.col("hub").alias("dst")
     )
     return star.union(star.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
 
 
-def connected_components(
-    nodes: DataFrame, edges: DataFrame, max_rounds: int = 200
-) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """(node, label): label is the smallest node id of the node's component.
 
     ``nodes`` has one column ``node``; ``edges`` has ``src`` and ``dst`` in
@@ -41,7 +49,7 @@ def connected_components(
     shared_dir(spark)  # make sure a checkpoint folder exists
     labels = nodes.select(F.col("node"), F.col("node").alias("label")).checkpoint()
     edges = edges.checkpoint()
-    for _ in range(max_rounds):
+    while True:  # labels only ever fall, so this ends
         offered = edges.join(labels.withColumnRenamed("node", "dst"), on="dst").select(
             F.col("src").alias("node"), "label"
         )
@@ -61,7 +69,6 @@ def connected_components(
         labels = jumped
         if changed == 0:
             return labels
-    raise RuntimeError(f"components did not settle within {max_rounds} rounds")
 
 
 def shared_address_groups(clean: DataFrame, user: str = "user_id", address: str = "ip_address") -> DataFrame:
@@ -69,6 +76,6 @@ def shared_address_groups(clean: DataFrame, user: str = "user_id", address: str
     nodes = clean.where(F.col(user).isNotNull()).select(F.col(user).alias("node")).distinct()
     labels = connected_components(nodes, _edges(clean, user, address))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
-    return labels.join(sizes, on="label").select(
+    return _spread_join(labels, sizes, "label", "node").select(
         F.col("node").alias(user), F.col("label").alias("group_id"), "group_size"
     )

@@ -94,7 +94,9 @@ def merge_upsert(target: DataFrame, source: DataFrame, key: str = "log_id", chec
 
     kept = joined.select(*[pick(c) for c in columns])
     held = target.where(F.col(key).isNotNull()).select(key).distinct()
-    added = source.join(held, on=key, how="left_anti")
+    # Rows without a key match nothing, so they skip the join instead of meeting in one task of it.
+    added = source.where(F.col(key).isNotNull()).join(held, on=key, how="left_anti").select(*source.columns)
+    added = added.unionByName(source.where(F.col(key).isNull()))
     added = added.select(*[F.col(c) if c in source.columns else F.lit(None).alias(c) for c in columns])
     return kept.unionByName(added)
 

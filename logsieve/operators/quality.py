@@ -56,11 +56,14 @@ def _spread(key: str, columns: list[str]) -> Column:
     return F.when(F.col(key).isNull(), row_hash).otherwise(F.lit(0).cast("long"))
 
 
-def _flag_repeated(df: DataFrame, key: str, flag: str) -> DataFrame:
-    """Add a boolean ``flag``: TRUE where the row's key occurs more than once."""
+def _flag_repeated(df: DataFrame, key: str, flag: str, within: DataFrame | None = None) -> DataFrame:
+    """Add a boolean ``flag``: TRUE where the row's key occurs more than once.
+
+    Occurrences are counted in ``within``, by default in ``df`` itself.
+    """
     spread = "__spread"
     left = df.withColumn(spread, _spread(key, df.columns))
-    right = repeated_keys(df, key)
+    right = repeated_keys(df if within is None else within, key)
     right = right.withColumn(spread, _spread(key, [key])).withColumn(flag, F.lit(True))
     joined = left.join(right, on=[key, spread], how="left")
     return joined.select(
@@ -102,8 +105,7 @@ def rule_failures(df: DataFrame, rule: Rule | str, as_of: datetime | str | None
         rule = RULES_BY_NAME[rule]
     as_of = schema.as_of_instant(as_of)
     if rule.needs_key_counts:
-        keys = repeated_keys(df, rule.column)
-        return df.join(keys, on=rule.column, how="left_semi").select(*df.columns)
+        return _flag_repeated(df, rule.column, "__repeated").where("__repeated").select(*df.columns)
     return df.where(rule.fails(df, as_of))
 
 
@@ -140,8 +142,16 @@ def clean_records(df: DataFrame, as_of: datetime | str | None = None) -> DataFra
     Column order follows the input. Rows sharing a non-NULL key all fail the
     uniqueness rule, so none of them survives; identical clean rows with a
     NULL key collapse to one.
+
+    The row rules filter first, so only rows that pass them are joined with
+    the repeated keys, and only those without a key are made distinct.
     """
-    return clean_from_annotated(annotate(df, as_of))
+    key = "log_id"
+    passed = annotate(df, as_of, rules=[r for r in LOG_RULES if not r.needs_key_counts])
+    passed = passed.where(F.size(VIOLATIONS) == 0).drop(VIOLATIONS)
+    keyed = _flag_repeated(passed.where(F.col(key).isNotNull()), key, "__repeated", within=df)
+    keyed = parse_time_column(keyed.where(~F.col("__repeated")).drop("__repeated"))
+    return keyed.unionByName(parse_time_column(passed.where(F.col(key).isNull())).distinct())
 
 
 def fill_defaults(df: DataFrame, defaults: dict[str, str] | None = None) -> DataFrame:

@@ -167,6 +167,12 @@ def report_suite(clean: DataFrame, region: str = "IN", status: str = "success")
         group2 = F.when(hit, g2).otherwise(group2)
         if name == "filter_in_success":
             count = F.when(hit, F.col("matching")).otherwise(count)
-    return grouped.select(
+    stacked = grouped.select(
         report.alias("report"), group1.alias("group1"), group2.alias("group2"), count.alias("count")
     )
+    # Grouping sets give no total for an empty table; the filtered count is then a row with 0.
+    total = clean.limit(1).agg(_n().alias("count")).where("count = 0").select(
+        F.lit("filter_in_success").alias("report"), F.lit(None).cast("string").alias("group1"),
+        F.lit(None).cast("string").alias("group2"), "count",
+    )
+    return stacked.unionByName(total)

@@ -32,7 +32,8 @@ def heavy_users(clean: DataFrame, share: float = 0.01, error: float = 0.001) ->
         raise ValueError("error must lie between 0 and share")
     per_user = clean.groupBy("user_id").agg(F.count(F.lit(1)).alias("est_count"))
     total = clean.agg(F.count(F.lit(1))).scalar()
-    return per_user.where(F.col("est_count") >= total * F.lit(share))
+    # The product can round up past a user's exact share.
+    return per_user.where(F.col("est_count") >= total * F.lit(share) * (1 - 1e-12))
 
 
 def user_activity_quantiles(

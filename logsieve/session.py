@@ -35,6 +35,8 @@ def shared_dir(spark: SparkSession) -> str:
     if current:
         # setCheckpointDir adds a per-application subfolder; use its parent.
         return current.rstrip("/").rsplit("/", 1)[0]
+    if not sc.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     local = tempfile.mkdtemp(prefix="logsieve-")
     sc.setCheckpointDir(local)
     return local

@@ -25,11 +25,17 @@ def _records_text(body: Column) -> Column:
     all objects gives its elements. Anything else (including an empty array,
     which holds no record) gives NULL.
     """
-    as_array = F.from_json(body, T.ArrayType(T.StringType()))
-    array_ok = F.forall(as_array, lambda e: F.json_object_keys(e).isNotNull()) & (F.size(as_array) > 0)
-    return (
-        F.when(F.json_object_keys(body).isNotNull(), F.array(body))
-        .when(F.coalesce(array_ok, F.lit(False)), as_array)
+    # Inside brackets the parser has to read to the end of the line, so text after the record is seen.
+    # Reading elements as maps tells objects from strings that look like objects.
+    line, strict = F.concat(F.lit("["), body, F.lit("]")), {"allowSingleQuotes": "false"}
+    record = T.MapType(T.StringType(), T.StringType())
+    one = F.from_json(line, T.ArrayType(record), strict)
+    many = F.from_json(line, T.ArrayType(T.ArrayType(record)), strict)
+    one_ok = (F.size(one) == 1) & F.get(one, F.lit(0)).isNotNull()
+    inner = F.get(many, F.lit(0))
+    many_ok = (F.size(many) == 1) & (F.size(inner) > 0) & F.forall(inner, lambda e: e.isNotNull())
+    return F.when(F.coalesce(one_ok, F.lit(False)), F.array(body)).when(
+        F.coalesce(many_ok, F.lit(False)), F.from_json(body, T.ArrayType(T.StringType()), strict)
     )
 
 

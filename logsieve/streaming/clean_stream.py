@@ -3,9 +3,8 @@
 Landed lines (file_name, line_no, received_at, body) arrive as Parquet files
 in a landing folder. Every job below reads them with the same front end:
 
-* arrival time ``received_at`` is the event-time column, with a watermark;
-* a line delivered twice (same file and line) is kept once, with state
-  bounded by the watermark;
+* a line delivered twice (same file and line) is kept once, however late it
+  or its copy arrives, so there is no watermark and no line is lost;
 * bodies are parsed into records with Spark's JSON functions.
 
 Clean records need one piece of unbounded state: whether a log_id has been
@@ -69,23 +68,22 @@ def read_landing(spark: SparkSession, landing_dir: str, files_per_trigger: int |
     return reader.parquet(landing_dir)
 
 
-def unique_lines(lines: DataFrame, watermark: str = "1 hour") -> DataFrame:
-    """Each (file_name, line_no) once; duplicates within ``watermark`` of arrival are dropped.
+def unique_lines(lines: DataFrame) -> DataFrame:
+    """Each (file_name, line_no) once, however late a line or its copy arrives.
 
-    Redelivered copies carry the original arrival time, so they fall within
-    the watermark of their first delivery (or behind it, and are dropped as
-    late, which for a copy is the same thing).
+    The state keeps every line's name, as that of the records keeps every
+    log_id; use the RocksDB state store for long streams.
     """
-    return (
-        lines.withColumn("received_at", F.col("received_at").cast(T.TimestampType()))
-        .withWatermark("received_at", watermark)
-        .dropDuplicatesWithinWatermark(["file_name", "line_no"])
+    return lines.withColumn("received_at", F.col("received_at").cast(T.TimestampType())).dropDuplicates(
+        ["file_name", "line_no"]
     )
 
 
 def _record_key() -> F.Column:
-    """One state key per non-NULL log_id; a NULL-key record is keyed by its whole content."""
-    row = F.to_json(F.struct(*[F.col(c) for c in schema.LOG_COLUMNS]))
+    """One state key per non-NULL log_id; a NULL-key record is keyed by its whole content, time parsed."""
+    row = F.to_json(
+        F.struct(*[event_time(F.col(c)).alias(c) if c == "timestamp" else F.col(c) for c in schema.LOG_COLUMNS])
+    )
     return F.when(F.col("log_id").isNotNull(), F.concat(F.lit("k:"), F.col("log_id"))).otherwise(
         F.concat(F.lit("r:"), row)
     )
@@ -182,16 +180,16 @@ def _start(df: DataFrame, path: str, checkpoint: str, available_now: bool, fmt:
 
 
 def start_clean_stream(
-    lines: DataFrame, paths: StreamPaths, as_of=None, watermark: str = "1 hour", available_now: bool = True
+    lines: DataFrame, paths: StreamPaths, as_of=None, available_now: bool = True
 ):
     """Start the clean-record changelog query; returns the StreamingQuery."""
-    records = parse_landed_lines(unique_lines(lines, watermark))
+    records = parse_landed_lines(unique_lines(lines))
     return _start(clean_changelog(records, as_of), paths.changelog, paths.checkpoint("clean"), available_now)
 
 
-def start_quarantine_stream(lines: DataFrame, paths: StreamPaths, watermark: str = "1 hour", available_now: bool = True):
+def start_quarantine_stream(lines: DataFrame, paths: StreamPaths, available_now: bool = True):
     """Start the query setting aside malformed lines, each (file, line) once."""
-    bad = quarantine_lines(unique_lines(lines, watermark))
+    bad = quarantine_lines(unique_lines(lines))
     return _start(bad, paths.quarantine, paths.checkpoint("quarantine"), available_now)
 
 
@@ -214,9 +212,9 @@ def late_records(records: DataFrame, lateness_seconds: int = 24 * 3600) -> DataF
 
 
 def start_late_rows_stream(
-    lines: DataFrame, paths: StreamPaths, lateness_seconds: int = 24 * 3600, watermark: str = "1 hour", available_now: bool = True
+    lines: DataFrame, paths: StreamPaths, lateness_seconds: int = 24 * 3600, available_now: bool = True
 ):
-    late = late_records(parse_landed_lines(unique_lines(lines, watermark)), lateness_seconds)
+    late = late_records(parse_landed_lines(unique_lines(lines)), lateness_seconds)
     return _start(late, paths.late_rows, paths.checkpoint("late_rows"), available_now)
 
 

@@ -78,3 +78,19 @@ def test_reading_with_a_corrupt_column_leaves_the_log_schema_alone(spark, tmp_di
         f.write('{"log_id":"a"}')
     read_json_logs_files(spark, tmp_dir, corrupt_column="_corrupt").collect()
     assert tuple(LOG_SCHEMA.fieldNames()) == LOG_COLUMNS
+
+
+def test_only_whole_json_records_are_read(spark):
+    # Bodies made up for the test, most of them damaged on purpose.
+    good = {'{"log_id":"a"}': 1, '[{"log_id":"a"},{"log_id":"b"}]': 2, ' {"log_id":null} ': 1, "{}": 1}
+    bad = [
+        '{"log_id":"a"} tail', '{"log_id":"a"}{"log_id":"b"}', '{"log_id":"a"},{"log_id":"b"}', "{'log_id':'a'}",
+        '["{\\"log_id\\":\\"a\\"}"]', '[{"log_id":"a"},"{}"]', '[{"log_id":"a"}] tail', "[]", "[null]", "null", "5",
+    ]
+    rows = [(body, i) for i, body in enumerate([*good, *bad])]
+    lines = spark.createDataFrame(rows, "body string, line_no long").selectExpr(
+        "'f' as file_name", "line_no", "timestamp'2024-03-01 00:00:00' as received_at", "body"
+    )
+    counts = {r["line_no"]: r["count"] for r in landed.parse_landed_lines(lines).groupBy("line_no").count().collect()}
+    assert counts == dict(enumerate(good.values()))
+    assert {r["body"] for r in landed.quarantine_lines(lines).collect()} == set(bad)

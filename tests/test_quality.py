@@ -11,13 +11,13 @@ from rows import frame, record
 
 AS_OF = datetime(2025, 1, 1, tzinfo=timezone.utc)
 
-# Five made-up records that each fail some rule; the first fails only by sharing its key.
+# Made up for the test: every record fails a rule, the first only because its key comes again.
 PIPELINE_CASE = [
-    ("log1", "2025-10-18T08:00:00Z", "user_123", "login", "success", "192.168.1.1", "IN", "v1.0"),
-    ("log2", "2025-10-18T08:01:00Z", None, "logout", "success", "192.168.1.2", "US", "v1.0"),
-    ("log3", "invalid", "user_456", "click", "fail", "192.168.1.3", "EU", "v1.0"),
-    ("log4", "2025-10-18T08:03:00Z", "user_789", "", "success", "", "XX", "v1.0"),
-    ("log1", "2025-10-18T08:04:00Z", "user_101", "login", "unknown", "192.168.1.5", "IN", "vX"),
+    ("k-70", "2024-07-02T21:15:09Z", "mara", "purchase", "failed", "10.4.0.9", "AU", "v12.3"),
+    ("k-71", "2024-02-30T00:00:00Z", "odo", "search", "success", "10.4.0.10", "EU", "v2.0"),
+    ("k-72", "2024-07-03T05:00:00Z", None, "view", None, "10.4.0.11", "US", "v2.0"),
+    ("k-73", "2024-07-03T06:30:00Z", "ines", " ", "success", "fe80::1", "Mars", "2.0"),
+    ("k-70", "2024-07-04T00:00:01Z", "mara", "click", "done", None, "AU", "v12.3"),
 ]
 LATER = datetime(2025, 12, 1, tzinfo=timezone.utc)
 

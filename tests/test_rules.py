@@ -5,6 +5,7 @@ from datetime import datetime, timezone
 import pytest
 from pyspark.sql import functions as F
 
+from logsieve.functions.columns import event_time
 from logsieve.operators.quality import annotate, rule_failures
 from rows import frame, record
 
@@ -113,3 +114,9 @@ def test_time_rules_accept_parsed_timestamps(spark):
     got = {r.log_id: r.violations for r in annotate(parsed, AS_OF).collect()}
     assert got == {"log_1": ["invalid_timestamp"], "f": ["future_timestamp"], "ok": []}
     assert parsed.where(F.col("log_id") == "ok").first().timestamp.isoformat().startswith("2024-03-01T10:00")
+
+
+def test_a_signed_year_is_no_valid_time(spark):
+    for text in ("-2024-03-01T10:00:00Z", "+12024-03-01T10:00:00Z", "-024-03-01T10:00:00Z"):
+        df = spark.createDataFrame([(text,)], "t string")
+        assert df.select(event_time(F.col("t"))).first()[0] is None
