@@ -72,7 +72,7 @@ class RunIndex:
             rank = (rank << np.uint64(8)) | ring[k : k + n].astype(np.uint64)
         width = 8
         while True:
-            order = np.argsort(rank, kind="stable")
+            order = np.argsort(rank)
             sorted_ = rank[order]
             level = np.cumsum(np.concatenate([[0], sorted_[1:] != sorted_[:-1]]))
             if level[-1] == n - 1 or width >= n:
@@ -180,11 +180,13 @@ def _gather(text: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarr
 
 def _firsts(hashes: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Number of each segment's content, and whether its document is the smallest with it."""
-    order = np.lexsort((keys, hashes))
-    new = np.concatenate([[True], hashes[order][1:] != hashes[order][:-1]]) if len(order) else np.zeros(0, bool)
+    if not len(keys):
+        return np.zeros(0, np.int64), np.zeros(0, bool)
+    order = np.argsort(hashes)
+    new = np.concatenate([[True], hashes[order][1:] != hashes[order][:-1]])
     content = np.empty(len(order), np.int64)
     content[order] = np.cumsum(new) - 1
-    return content, keys == keys[order][new][content]
+    return content, keys == np.minimum.reduceat(keys[order], np.flatnonzero(new))[content]
 
 
 def _spans(keys: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pd.DataFrame:

@@ -6,7 +6,7 @@ every other long run of key-like characters together with the text around it
 and adds those that look like the known findings. It is trained on labelled
 findings: spans with their surroundings and a verdict. Its scores are
 calibrated to probabilities on findings held out from training, and the
-threshold is the highest one that still recalls a set share of them.
+threshold is set so that it recalls a set share of them.
 """
 
 from __future__ import annotations
@@ -181,8 +181,11 @@ def fit(findings: list[tuple[str, str, str, int]], recall: float = 0.98, seed: i
     scores, labels = net.score(_codes([r[:3] for r in held])), np.array([r[3] for r in held], float)
     slope, offset = _calibrate(scores, labels)
     scanner = Scanner(net, slope, offset, 0.5)
-    positive = np.sort(scanner.probability(_codes([r[:3] for r in held if r[3]])))
-    scanner.threshold = max(0.5, float(positive[int((1 - recall) * len(positive))]))
+    chances = scanner.probability(_codes([r[:3] for r in held]))
+    positive = np.sort(chances[labels > 0])
+    lowest = positive[int((1 - recall) * len(positive))]
+    # Any threshold down to the next negative recalls the same share; the middle leaves room on both sides.
+    scanner.threshold = float(lowest + chances[(labels == 0) & (chances < lowest)].max(initial=0.0)) / 2
     return scanner
 
 
