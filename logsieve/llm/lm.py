@@ -140,7 +140,8 @@ def _score(total_words: int):
                 )
                 doc = np.repeat(np.arange(len(sizes), dtype=np.uint64), sizes)
                 first = _first(sizes, len(order))
-                pair = np.searchsorted(unpacked(row.pairs, rising=True), _pairs(unpacked(row.words, rising=True)[order], first)).astype(np.uint64)
+                # The answers follow the pairs in the order of their hashes.
+                pair = np.unique(_pairs(unpacked(row.words, rising=True)[order], first), return_inverse=True)[1].astype(np.uint64)
                 words = word_totals[order] - _own(doc, order)
                 both = np.where(first, 0, pair_totals[pair] - _own(doc, pair))
                 context = np.concatenate([[1.0], words[:-1]])
@@ -174,7 +175,7 @@ def score(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame
         .agg(F.collect_list(F.struct("kind", "part", "totals")).alias("answers"))
     )
     scored = (
-        exploded.select("block", "keys", "sizes", "order", "words", "pairs")
+        exploded.select("block", "keys", "sizes", "order", "words")
         .join(answers, on="block", how="left")
         .mapInPandas(_score(max(1, size["words"] or 0)), "key long, n_words long, log_score double")
     )
