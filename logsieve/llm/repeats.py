@@ -275,8 +275,14 @@ def _settle(dealt: pd.DataFrame) -> pd.DataFrame:
     again = np.unique(ordered[1:][ordered[1:] == ordered[:-1]])
     marks = [(docs[~first], at[~first], (at + sizes)[~first])]
     if len(again):
-        place = np.minimum(np.searchsorted(again, every), len(again) - 1)
-        marks.append(_partial(text, docs, at, starts, sizes, np.unique(string_of[again[place] == every]), content, first))
+        # A table of low bits rules out most strings before the exact search.
+        low = np.uint64(2**24 - 1)
+        table = np.zeros(2**24, dtype=bool)
+        table[again & low] = True
+        likely = np.flatnonzero(table[every & low])
+        place = np.minimum(np.searchsorted(again, every[likely]), len(again) - 1)
+        found = np.unique(string_of[likely[again[place] == every[likely]]])
+        marks.append(_partial(text, docs, at, starts, sizes, found, content, first))
     found = _spans(*(np.concatenate(x) for x in zip(*marks)))
     return pd.concat([passed, found], ignore_index=True) if len(passed) else found
 
