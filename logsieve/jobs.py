@@ -1,8 +1,8 @@
 """Ready-to-run jobs over a data folder.
 
 Each function takes a SparkSession and a folder holding the Parquet tables
-``app_logs``, ``app_logs_modified`` and ``log_files``, plus optional
-parameters, and returns a DataFrame. They are thin compositions of the
+``app_logs``, ``app_logs_modified``, ``log_files`` and ``session_logs``, plus
+optional parameters, and returns a DataFrame. They are thin compositions of the
 operators in ``logsieve.operators`` and the plans in ``logsieve.plans``; the
 operators themselves take DataFrames and can be used on any source.
 
@@ -12,21 +12,23 @@ session's shared checkpoint folder and return what they read back.
 
 from __future__ import annotations
 
+import secrets
 import uuid
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logsieve import schema
-from logsieve.operators import graph, layout, merge, quality, reports, sketches
+from logsieve.operators import graph, history, layout, merge, quality, reports, sessions, sharing, sketches
 from logsieve.operators.quality import annotate, bad_records as _bad_records
 from logsieve.operators.rules import RULES_BY_NAME
 from logsieve.plans.cdc import apply_cdc
 from logsieve.plans.clean_job import run_clean_job
+from logsieve.plans.quality_gate import publish_if_good
 from logsieve.session import run_dir, shared_dir, use_utc
 from logsieve.sources import files, landed
-from logsieve.sources.logs import LANDED_LINES, MODIFIED_LOGS, RAW_LOGS, read_logs, read_table, table_path
+from logsieve.sources.logs import LANDED_LINES, MODIFIED_LOGS, RAW_LOGS, SESSION_LOGS, read_logs, read_table, table_path
 from logsieve.sources.snapshots import SnapshotTable
 from logsieve.sources.tables import CLEAN_LOG_VIEWS, TableStore
 
@@ -62,6 +64,12 @@ def clean_modified_records(spark: SparkSession, data_dir: str, as_of: AsOf = Non
     return quality.clean_records(modified_logs(spark, data_dir), as_of)
 
 
+def clean_session_logs(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Distinct rows of the session logs failing no rule, with their session and device."""
+    use_utc(spark)
+    return quality.clean_records(read_table(spark, data_dir, SESSION_LOGS), as_of)
+
+
 # -- rules --------------------------------------------------------------------
 def _rule(name: str):
     def job(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
@@ -438,6 +446,84 @@ def region_hopping_users(spark: SparkSession, data_dir: str, as_of: AsOf = None)
 
 def user_sessions(spark: SparkSession, data_dir: str, gap_minutes: int = 30, as_of: AsOf = None) -> DataFrame:
     """Per user, sessions of clean rows split at gaps longer than ``gap_minutes``."""
-    from logsieve.operators.profiles import user_sessions as sessions
+    return sessions.user_sessions(clean_records(spark, data_dir, as_of), gap_minutes)
+
+
+# -- trends and alerts ----------------------------------------------------------
+def version_share_daily(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Per UTC day and app version: clean rows and their share of the day."""
+    return reports.version_share_daily(clean_records(spark, data_dir, as_of))
+
+
+def weekly_user_return(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Of the users first seen in a week, how many come back in each later week."""
+    return reports.weekly_user_return(clean_records(spark, data_dir, as_of))
+
+
+def region_failure_alerts(
+    spark: SparkSession, data_dir: str, days: int = 7, factor: float = 1.5, as_of: AsOf = None
+) -> DataFrame:
+    """Days on which a region fails more than ``factor`` times as often as in the ``days`` before."""
+    return reports.region_failure_alerts(clean_records(spark, data_dir, as_of), days, factor)
+
+
+def session_report(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Per client session: its time range, events, failures, users and devices."""
+    return sessions.session_report(clean_session_logs(spark, data_dir, as_of))
+
+
+def session_funnel(
+    spark: SparkSession,
+    data_dir: str,
+    steps: tuple[str, ...] = ("view", "add_to_cart", "purchase"),
+    as_of: AsOf = None,
+) -> DataFrame:
+    """How many client sessions take the steps in order, one row per step."""
+    return sessions.session_funnel(clean_session_logs(spark, data_dir, as_of), steps)
+
 
-    return sessions(clean_records(spark, data_dir, as_of), gap_minutes)
+def failed_login_bursts(
+    spark: SparkSession, data_dir: str, max_pause_seconds: int = 120, min_attempts: int = 5, as_of: AsOf = None
+) -> DataFrame:
+    """Addresses with many failed logins in close succession."""
+    return sessions.failed_login_bursts(clean_session_logs(spark, data_dir, as_of), max_pause_seconds, min_attempts)
+
+
+def new_device_alerts(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
+    """First use of a device by a user who is known from other devices."""
+    return sessions.new_device_alerts(clean_session_logs(spark, data_dir, as_of))
+
+
+# -- publishing -----------------------------------------------------------------
+def share_logs_job(spark: SparkSession, data_dir: str, secret: str | None = None, as_of: AsOf = None) -> DataFrame:
+    """Clean rows with tokens in place of user ids and addresses.
+
+    The same secret gives the same tokens in every run. Without one, a random
+    secret is drawn, and the tokens can't be linked to those of other runs.
+    """
+    return sharing.share_logs(clean_records(spark, data_dir, as_of), secret or secrets.token_hex(32))
+
+
+def log_history_job(
+    spark: SparkSession,
+    data_dir: str,
+    first_time: datetime = datetime(2024, 6, 1, tzinfo=timezone.utc),
+    next_time: datetime = datetime(2024, 7, 1, tzinfo=timezone.utc),
+    as_of: AsOf = None,
+) -> DataFrame:
+    """Every version of each clean record in the two snapshots, with the time range in which it held."""
+    return history.log_history(*_both_clean(spark, data_dir, as_of), first_time, next_time)
+
+
+def quality_gate_job(
+    spark: SparkSession, data_dir: str, max_rise: float = 0.002, location: str | None = None, as_of: AsOf = None
+) -> DataFrame:
+    """Publish the raw snapshot, then the later one unless a rule fails clearly more often in it.
+
+    The table lies at ``location``, by default in a new run folder. Returns
+    the verdict on each rule.
+    """
+    raw, candidate = raw_logs(spark, data_dir), modified_logs(spark, data_dir)
+    table = SnapshotTable(spark, location or f"{run_dir(spark, 'quality_gate')}/logs")
+    table.overwrite(quality.clean_records(raw, as_of))
+    return publish_if_good(table, raw, candidate, as_of, max_rise)

@@ -1,8 +1,8 @@
 """Reference SQL (DuckDB dialect) for the jobs in ``logsieve.jobs``.
 
 Each constant states, independently of the Spark code, what one job returns
-when the tables ``app_logs``, ``app_logs_modified`` and ``log_files`` are
-registered as views under those names and the reference instant is
+when the tables ``app_logs``, ``app_logs_modified``, ``log_files`` and
+``session_logs`` are registered as views under those names and the reference instant is
 2025-01-01 00:00:00 UTC. The test suite runs them in DuckDB and compares
 results row for row with the Spark jobs.
 """
@@ -57,10 +57,10 @@ def _flags(src: str, name: str = "flags") -> str:
 _ANY_FAILED = " OR ".join(_RULES)
 
 
-def _clean(src: str, name: str) -> str:
+def _clean(src: str, name: str, more: str = "") -> str:
     return f"""{_flags(src, name + '_flags')},
 {name} AS (
-  SELECT DISTINCT log_id, ts AS timestamp, user_id, action, status, ip_address, region, version
+  SELECT DISTINCT log_id, ts AS timestamp, user_id, action, status, ip_address, region, version{more}
   FROM {name}_flags WHERE NOT ({_ANY_FAILED})
 )"""
 
@@ -381,3 +381,89 @@ numbered AS (
 )
 SELECT user_id, min(timestamp) AS session_start, max(timestamp) AS session_end, count(*) AS events
 FROM numbered GROUP BY user_id, session_no"""
+
+VERSION_SHARE_DAILY = f"""{_WITH_CLEAN},
+daily AS (SELECT CAST(timestamp AS DATE) AS date, version, count(*) AS events FROM clean GROUP BY ALL)
+SELECT date, version, events, events / sum(events) OVER (PARTITION BY date) AS share FROM daily"""
+
+WEEKLY_USER_RETURN = f"""{_WITH_CLEAN},
+weeks AS (SELECT DISTINCT user_id, CAST(date_trunc('week', timestamp) AS DATE) AS week FROM clean),
+firsts AS (SELECT user_id, min(week) AS cohort_week FROM weeks GROUP BY user_id),
+sizes AS (SELECT cohort_week, count(*) AS size FROM firsts GROUP BY cohort_week)
+SELECT cohort_week, CAST((week - cohort_week) // 7 AS INT) AS weeks_later, count(*) AS users, count(*) / any_value(size) AS share
+FROM weeks JOIN firsts USING (user_id) JOIN sizes USING (cohort_week) GROUP BY cohort_week, week"""
+
+REGION_FAILURE_ALERTS = f"""{_WITH_CLEAN},
+daily AS (
+  SELECT region, CAST(timestamp AS DATE) AS date, count_if(status = 'failed') AS failed, count(*) AS events
+  FROM clean GROUP BY ALL
+),
+rates AS (
+  SELECT d.region, d.date, any_value(d.failed / d.events) AS failure_rate, sum(b.failed) / sum(b.events) AS usual_rate
+  FROM daily d LEFT JOIN daily b
+    ON b.region IS NOT DISTINCT FROM d.region AND b.date < d.date AND b.date >= d.date - 7
+  GROUP BY d.region, d.date
+)
+SELECT *, coalesce(failure_rate > 1.5 * usual_rate, false) AS alert FROM rates"""
+
+_WITH_SESSIONS = "WITH " + _clean("session_logs", "clean", ", session_id, device_id")
+
+SESSION_REPORT = f"""{_WITH_SESSIONS}
+SELECT session_id, min(timestamp) AS session_start, max(timestamp) AS session_end,
+  date_diff('second', min(timestamp), max(timestamp)) AS duration_seconds, count(*) AS events,
+  count_if(status = 'failed') AS failed, count(DISTINCT user_id) AS users, count(DISTINCT device_id) AS devices
+FROM clean WHERE session_id IS NOT NULL GROUP BY session_id"""
+
+SESSION_FUNNEL = f"""{_WITH_SESSIONS},
+s1 AS (SELECT session_id, min(timestamp) AS reached FROM clean WHERE action = 'view' AND session_id IS NOT NULL GROUP BY 1),
+s2 AS (SELECT session_id, min(timestamp) AS reached FROM clean JOIN s1 USING (session_id)
+       WHERE action = 'add_to_cart' AND timestamp >= reached GROUP BY 1),
+s3 AS (SELECT session_id, min(timestamp) AS reached FROM clean JOIN s2 USING (session_id)
+       WHERE action = 'purchase' AND timestamp >= reached GROUP BY 1),
+steps AS (
+  SELECT 1 AS step, 'view' AS action, count(*) AS sessions FROM s1
+  UNION ALL SELECT 2, 'add_to_cart', count(*) FROM s2
+  UNION ALL SELECT 3, 'purchase', count(*) FROM s3
+)
+SELECT *, coalesce(sessions / nullif((SELECT count(*) FROM s1), 0), 0) AS share FROM steps"""
+
+FAILED_LOGIN_BURSTS = f"""{_WITH_SESSIONS},
+attempts AS (
+  SELECT ip_address, timestamp, user_id,
+    coalesce(timestamp - lag(timestamp) OVER w > INTERVAL 2 MINUTE, true) AS first_of_run
+  FROM clean WHERE action = 'login' AND status = 'failed' WINDOW w AS (PARTITION BY ip_address ORDER BY timestamp)
+),
+numbered AS (
+  SELECT *, count_if(first_of_run) OVER (
+    PARTITION BY ip_address ORDER BY timestamp RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS run
+  FROM attempts
+)
+SELECT ip_address, min(timestamp) AS burst_start, max(timestamp) AS burst_end, count(*) AS attempts,
+  count(DISTINCT user_id) AS users
+FROM numbered GROUP BY ip_address, run HAVING count(*) >= 5"""
+
+NEW_DEVICE_ALERTS = f"""{_WITH_SESSIONS},
+pairs AS (
+  SELECT user_id, device_id, min(timestamp) AS first_seen FROM clean WHERE device_id IS NOT NULL GROUP BY ALL
+)
+SELECT p.user_id, p.device_id, p.first_seen, count(*) AS known_devices
+FROM pairs p JOIN pairs q ON q.user_id = p.user_id AND q.first_seen < p.first_seen GROUP BY ALL"""
+
+LOG_HISTORY = f"""{_WITH_BOTH},
+kept AS (SELECT log_id FROM (SELECT * FROM raw INTERSECT SELECT * FROM modified) WHERE log_id IS NOT NULL)
+SELECT *, TIMESTAMP '2024-06-01' AS valid_from,
+  CASE WHEN log_id IN (SELECT log_id FROM modified WHERE log_id IS NOT NULL) AND log_id NOT IN (SELECT log_id FROM kept)
+    THEN TIMESTAMP '2024-07-01' END AS valid_to
+FROM raw
+UNION ALL
+SELECT *, TIMESTAMP '2024-07-01', NULL FROM modified WHERE log_id IS NULL OR log_id NOT IN (SELECT log_id FROM kept)"""
+
+QUALITY_GATE = (
+    "WITH " + _flags("app_logs", "old") + "," + _flags("app_logs_modified", "new") + ",\nshares AS (\n"
+    + "\nUNION ALL\n".join(
+        f"SELECT '{r}' AS rule, coalesce((SELECT count_if({r}) / count(*) FROM old), 0) AS old_share,"
+        f" coalesce((SELECT count_if({r}) / count(*) FROM new), 0) AS new_share"
+        for r in _RULES
+    )
+    + "\n)\nSELECT *, new_share - old_share <= 0.002 AS passed FROM shares"
+)

@@ -45,41 +45,3 @@ def region_hopping_users(clean: DataFrame) -> DataFrame:
         .agg(F.count_distinct("region").alias("regions"), F.count(F.lit(1)).alias("events"))
         .where(F.col("regions") > 1)
     )
-
-
-def user_sessions(clean: DataFrame, gap_minutes: int = 30) -> DataFrame:
-    """Sessions per user: a new session starts after more than ``gap_minutes`` of silence.
-
-    Rows are ordered only within (user, UTC hour) buckets, so a user holding a
-    large share of all rows is sorted in many small tasks, never one. The gap
-    before a bucket's first row comes from the previous non-empty hour's last
-    time, and a session that runs across hours carries its start forward from
-    a per-(user, hour) summary; both summaries have one row per bucket.
-    Returns (user_id, session_start, session_end, events).
-    """
-    gap_us = gap_minutes * 60 * 1_000_000
-    rows = clean.select("user_id", "timestamp", F.date_trunc("hour", F.col("timestamp")).alias("_hour"))
-    by_user_hours = Window.partitionBy("user_id").orderBy("_hour")
-    hourly = rows.groupBy("user_id", "_hour").agg(F.max("timestamp").alias("_last")).select(
-        "user_id", "_hour", F.lag("_last").over(by_user_hours).alias("_before_hour")
-    )
-    in_hour = Window.partitionBy("user_id", "_hour").orderBy("timestamp")
-    prev = F.coalesce(F.lag("timestamp").over(in_hour), F.col("_before_hour"))
-    flagged = rows.join(hourly, on=["user_id", "_hour"]).withColumn(
-        "_new", prev.isNull() | (F.unix_micros("timestamp") - F.unix_micros(prev) > F.lit(gap_us))
-    )
-    running = in_hour.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    started = flagged.withColumn(
-        "_start_here", F.max(F.when(F.col("_new"), F.col("timestamp"))).over(running)
-    )
-    starts = started.groupBy("user_id", "_hour").agg(F.max("_start_here").alias("_last_start"))
-    earlier = by_user_hours.rowsBetween(Window.unboundedPreceding, -1)
-    carried = starts.select(
-        "user_id", "_hour", F.last("_last_start", ignorenulls=True).over(earlier).alias("_carried")
-    )
-    tagged = started.join(carried, on=["user_id", "_hour"]).withColumn(
-        "session_start", F.coalesce(F.col("_start_here"), F.col("_carried"))
-    )
-    return tagged.groupBy("user_id", "session_start").agg(
-        F.max("timestamp").alias("session_end"), F.count(F.lit(1)).alias("events")
-    )

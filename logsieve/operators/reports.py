@@ -176,3 +176,38 @@ def report_suite(clean: DataFrame, region: str = "IN", status: str = "success")
         F.lit(None).cast("string").alias("group2"), "count",
     )
     return stacked.unionByName(total)
+
+
+def version_share_daily(clean: DataFrame) -> DataFrame:
+    """(date, version, events, share): each app version's share of the day's rows."""
+    counts = clean.groupBy(utc_date(F.col("timestamp")).alias("date"), "version").agg(_n().alias("events"))
+    return counts.withColumn("share", F.col("events") / F.sum("events").over(Window.partitionBy("date")))
+
+
+def weekly_user_return(clean: DataFrame) -> DataFrame:
+    """(cohort_week, weeks_later, users, share): who comes back after the first week.
+
+    Weeks start on Monday. Rows are first reduced to one per user and week.
+    """
+    weeks = clean.select("user_id", F.to_date(F.date_trunc("week", "timestamp")).alias("week")).distinct()
+    cohorts = weeks.withColumn("cohort_week", F.min("week").over(Window.partitionBy("user_id")))
+    later = (F.datediff("week", "cohort_week") / 7).cast("int").alias("weeks_later")
+    # Everyone is seen in the first week, so its count is the cohort's size.
+    size = F.max("users").over(Window.partitionBy("cohort_week"))
+    return cohorts.groupBy("cohort_week", later).agg(_n().alias("users")).withColumn("share", F.col("users") / size)
+
+
+def region_failure_alerts(clean: DataFrame, days: int = 7, factor: float = 1.5) -> DataFrame:
+    """Failure rate per region and day against that of the ``days`` days before.
+
+    ``alert`` is true when the day's rate exceeds ``factor`` times the usual
+    one; a region's first day has no usual rate and no alert.
+    """
+    daily = clean.groupBy("region", utc_date(F.col("timestamp")).alias("date")).agg(
+        F.count_if(_failed()).alias("failed"), _n().alias("events")
+    )
+    before = Window.partitionBy("region").orderBy(F.unix_date("date")).rangeBetween(-days, -1)
+    usual = F.sum("failed").over(before) / F.sum("events").over(before)
+    return daily.select(
+        "region", "date", (F.col("failed") / F.col("events")).alias("failure_rate"), usual.alias("usual_rate")
+    ).withColumn("alert", F.coalesce(F.col("failure_rate") > factor * F.col("usual_rate"), F.lit(False)))

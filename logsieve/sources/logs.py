@@ -10,6 +10,7 @@ from logsieve.schema import LOG_SCHEMA
 RAW_LOGS = "app_logs"
 MODIFIED_LOGS = "app_logs_modified"
 LANDED_LINES = "log_files"
+SESSION_LOGS = "session_logs"
 
 
 def table_path(data_dir: str, name: str) -> str:

@@ -8,7 +8,7 @@ import decimal
 
 import duckdb
 
-TABLES = ("app_logs", "app_logs_modified", "log_files")
+TABLES = ("app_logs", "app_logs_modified", "log_files", "session_logs")
 
 
 def _norm(v):

@@ -59,12 +59,22 @@ CASES = {
     "action_variants": (jobs.action_variants, sql.ACTION_VARIANTS),
     "region_hopping_users": (jobs.region_hopping_users, sql.REGION_HOPPING_USERS),
     "user_sessions": (jobs.user_sessions, sql.USER_SESSIONS),
+    "version_share_daily": (jobs.version_share_daily, sql.VERSION_SHARE_DAILY),
+    "weekly_user_return": (jobs.weekly_user_return, sql.WEEKLY_USER_RETURN),
+    "region_failure_alerts": (jobs.region_failure_alerts, sql.REGION_FAILURE_ALERTS),
+    "session_report": (jobs.session_report, sql.SESSION_REPORT),
+    "session_funnel": (jobs.session_funnel, sql.SESSION_FUNNEL),
+    "failed_login_bursts": (jobs.failed_login_bursts, sql.FAILED_LOGIN_BURSTS),
+    "new_device_alerts": (jobs.new_device_alerts, sql.NEW_DEVICE_ALERTS),
+    "log_history_job": (jobs.log_history_job, sql.LOG_HISTORY),
+    "quality_gate_job": (jobs.quality_gate_job, sql.QUALITY_GATE),
 }
 for _rule, _sql in sql.RULE_FAILURES.items():
     CASES[f"dq_{_rule}"] = (getattr(jobs, f"dq_{_rule}"), _sql)
 
 
-ODD_SUBSET = ["clean_records", "bad_records", "dq_run_counts", "merge_upsert", "read_json_logs", "json_quarantine"]
+ODD_SUBSET = ["clean_records", "bad_records", "dq_run_counts", "merge_upsert", "read_json_logs", "json_quarantine", "log_history_job",
+              "session_report", "session_funnel", "failed_login_bursts", "new_device_alerts", "quality_gate_job"]
 
 
 def _check(spark, data, name):

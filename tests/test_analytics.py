@@ -155,7 +155,7 @@ def test_region_hopping_users(spark):
 
 
 def test_user_sessions_cross_hours_and_respect_the_gap(spark):
-    from logsieve.operators.profiles import user_sessions
+    from logsieve.operators.sessions import user_sessions
 
     start = datetime(2024, 3, 1, 9, 50, 0, tzinfo=timezone.utc)
     times = {
