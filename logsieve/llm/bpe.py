@@ -127,7 +127,18 @@ def decode(ids: Column, ranks: bytes, pattern: str = PATTERN) -> Column:
     return joined(ids)
 
 
-def round_trip(docs: DataFrame, ranks: bytes, text: str = "text") -> DataFrame:
-    """The rows with ``ids`` (packed) and ``decoded`` (bytes); a NULL text counts as empty."""
-    encoded = docs.withColumn("ids", encode(F.coalesce(F.col(text), F.lit("")), ranks))
-    return encoded.withColumn("decoded", decode(F.col("ids"), ranks))
+def round_trip(docs: DataFrame, ranks: bytes, text: str = "text", pattern: str = PATTERN) -> DataFrame:
+    """The rows with ``ids`` (packed) and ``decoded`` (bytes); a NULL text counts as empty.
+
+    Both come from one Python step, so a task needs one Python process, not two.
+    """
+
+    @F.pandas_udf("ids binary, decoded binary")
+    def coded(parts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        codec = _codec(ranks, pattern)
+        for texts in parts:
+            ids = texts.map(lambda t: codec.encode(t).astype("<u4").tobytes())
+            yield pd.DataFrame({"ids": ids, "decoded": ids.map(lambda b: codec.decode(np.frombuffer(b, "<u4")))})
+
+    both = docs.withColumn("_coded", coded(F.coalesce(F.col(text), F.lit(""))))
+    return both.withColumns({"ids": F.col("_coded.ids"), "decoded": F.col("_coded.decoded")}).drop("_coded")
