@@ -1,20 +1,20 @@
 """Find licence notices in texts, with built-in Spark functions only.
 
-Besides counting three fixed phrases, every line is compared with notice
-templates by an exact set-similarity join: a line matches a template when it
-contains at least ``CONTAINMENT`` of the template's distinct words. The words
-are ordered by their frequency in the corpus, rarest first. A line with enough
-words in common must then contain one of the template's first few words
-(prefix filter), must have enough words at all (length filter), and must have
-enough words left after the first common one (positional filter). Only lines
-that pass all three are compared in full, so the join is exact and small.
+Besides counting three fixed phrases, texts are compared with notice templates
+by an exact set-similarity join. What is compared are runs of words, half as
+long again as the template and across line breaks, since notices are wrapped
+and framed with comment signs. A run matches a template when it contains at
+least ``CONTAINMENT`` of the template's distinct words. These are ordered by
+their frequency in the corpus, rarest first; a matching run must contain one of
+the first few (prefix filter), so only the surroundings of such words are
+looked at. Where matches overlap, the one with most words in common counts.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logsieve.llm.common import spread_join, stored, text_or_empty
@@ -36,9 +36,12 @@ TEMPLATES = (
     ("Redistribution and use in source and binary forms, with or without modification, are permitted", "bsd"),
 )
 
-#: Share of a template's words that a line must contain.
+#: Share of a template's words that a run must contain.
 CONTAINMENT = 0.9
 
+#: Words in a run for each word of the template; the rest leaves room for insertions.
+ROOM = 1.5
+
 #: ASCII characters that are neither digits nor letters separate words.
 SEPARATORS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
@@ -48,8 +51,16 @@ def words(text: Column) -> Column:
     return F.split(F.lower(text), SEPARATORS)
 
 
+def _all_words(notice: str) -> list[str]:
+    return "".join(c if c.isalnum() else " " for c in notice.lower()).split()
+
+
 def _template_words(notice: str) -> list[str]:
-    return sorted(set("".join(c if c.isalnum() else " " for c in notice.lower()).split()))
+    return sorted(set(_all_words(notice)))
+
+
+def _run_length(notice: str) -> int:
+    return math.ceil(ROOM * len(_all_words(notice)))
 
 
 def word_order(texts: DataFrame) -> dict[str, int]:
@@ -63,33 +74,79 @@ def word_order(texts: DataFrame) -> dict[str, int]:
     return dict.fromkeys(universe, 0) | {r["word"]: r["count"] for r in found}
 
 
-def match_templates(lines: DataFrame, order: dict[str, int], key: str) -> DataFrame:
-    """(key, label, containment) of the lines that match a template.
+def match_templates(texts: DataFrame, order: dict[str, int], key: str) -> DataFrame:
+    """(key, label, containment) of the notices in each text.
 
-    Of several matching templates a line gets the one it shares most words with.
-    ``lines`` has the ``key`` and the words ``_words`` of each line.
+    ``texts`` has the ``key`` and the words ``_words`` of each text.
     """
-    spark = lines.sparkSession
-    ranked = {w: i for i, w in enumerate(sorted(order, key=lambda w: (order[w], w)))}
+    spark = texts.sparkSession
     rows = []
     for notice, label in TEMPLATES:
-        tokens = sorted(_template_words(notice), key=ranked.get)
+        tokens = list(dict.fromkeys(_all_words(notice)))
         need = math.ceil(CONTAINMENT * len(tokens))
-        rows += [(label, tokens, need, i, token) for i, token in enumerate(tokens[: len(tokens) - need + 1])]
-    templates = spark.createDataFrame(rows, "label string, tokens array<string>, need int, place int, word string")
-    by_rank = F.array(*map(F.lit, ranked))
-    own = lines.withColumn("own", F.array_intersect(by_rank, "_words"))
-    return (
-        own.select(key, "own", F.posexplode("own").alias("at", "word"))
-        .join(F.broadcast(templates), on="word")
-        .where(F.size("own") >= F.col("need"))
-        .where(1 + F.least(F.size("own") - F.col("at"), F.size("tokens") - F.col("place")) - 1 >= F.col("need"))
-        .withColumn("containment", F.size(F.array_intersect("own", "tokens")) / F.size("tokens"))
-        .where(F.col("containment") >= CONTAINMENT)
-        .groupBy(key, "own")
-        .agg(F.max(F.struct(F.size(F.array_intersect("own", "tokens")), "containment", "label")).alias("best"))
-        .select(key, "best.label", "best.containment")
+        rows += [(label, tokens, need, _run_length(notice), word) for word in _prefix(notice, order)]
+    templates = spark.createDataFrame(rows, "label string, tokens array<string>, need int, length int, word string")
+    reach = max(_run_length(notice) for notice, _ in TEMPLATES)
+    rare = F.array(*map(F.lit, sorted({r[4] for r in rows})))
+    found = F.filter(F.transform("_run", lambda w, i: F.struct(i.alias("at"), w.alias("word"))), lambda x: F.array_contains(rare, x["word"]))
+    near = F.transform(
+        found,
+        lambda x: F.struct(
+            x["at"].alias("at"), x["word"].alias("word"), F.greatest(x["at"] - reach + 1, F.lit(0)).alias("first"),
+            F.slice("_run", F.greatest(x["at"] - reach + 1, F.lit(0)) + 1, F.lit(2 * reach - 1)).alias("near"),
+        ),
+    )
+    places = (
+        texts.select(key, F.xxhash64("_words").alias("_text"), F.filter("_words", lambda w: w != "").alias("_run"))
+        .select(key, "_text", F.explode(near).alias("x"))
+        .select(key, "_text", "x.*")
+    )
+
+    def run(start: Column) -> Column:
+        """Words in common of the run from ``start``, how many follow each other as in the template, its length and start.
+
+        The run ends where the last of the common words is first seen.
+        """
+        seen = F.transform("tokens", lambda t: F.array_position(F.slice("near", start + 1, F.col("length")), t).cast("int"))
+        follows = F.filter(seen, lambda p, i: (p > 0) & (F.get(seen, i + 1) > p))
+        return F.struct(
+            F.size(F.filter(seen, lambda p: p > 0)).alias("shared"), F.size(follows).alias("ordered"),
+            (-F.array_max(seen)).alias("less"), (-start).alias("before"),
+        )
+
+    at = F.col("at") - F.col("first")
+    starts = F.filter(
+        F.sequence(F.greatest(at - F.col("length") + 1, F.lit(0)), at), lambda i: F.array_contains("tokens", F.get("near", i))
+    )
+    matches = (
+        places.join(F.broadcast(templates), on="word")
+        .where(F.size(F.array_intersect("near", "tokens")) >= F.col("need"))
+        .withColumn("best", F.array_max(F.transform(starts, run)))
+        .where(F.col("best.shared") >= F.col("need"))
+        .select(
+            key, "_text", "label", "best.shared", "best.ordered", (F.col("best.shared") / F.size("tokens")).alias("containment"),
+            (F.col("first") - F.col("best.before")).alias("start"),
+            (F.col("first") - F.col("best.before") - F.col("best.less")).alias("end"),
+        )
+        .distinct()
     )
+    # Matches that overlap, also through others, form a cluster; within it the best ones are taken first.
+    by_start = Window.partitionBy(key, "_text").orderBy("start", "end", "label")
+    reached = F.max("end").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
+    clusters = matches.withColumn("_new", F.coalesce(F.col("start") >= reached, F.lit(True)).cast("int")).withColumn(
+        "_cluster", F.sum("_new").over(by_start)
+    )
+    ranked = F.sort_array(
+        F.collect_list(F.struct("shared", "containment", "ordered", (F.col("start") - F.col("end")).alias("less"), "label", "start", "end")), asc=False
+    )
+    gathered = clusters.groupBy(key, "_text", "_cluster").agg(ranked.alias("_ranked"))
+    apart = lambda x: lambda y: (x["end"] <= y["start"]) | (y["end"] <= x["start"])
+    kept = F.aggregate(
+        "_ranked",
+        F.slice("_ranked", 1, 1),
+        lambda taken, x: F.when(F.forall(taken, apart(x)), F.concat(taken, F.array(x))).otherwise(taken),
+    )
+    return gathered.select(key, F.explode(kept).alias("x")).select(key, "x.label", "x.containment")
 
 
 def _places(phrase: list[str]) -> Column:
@@ -134,13 +191,9 @@ def scan(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
         )
     )
     needed = sorted({w for notice, _ in TEMPLATES for w in _prefix(notice, order)})
-    lines = (
-        tokens.where(F.arrays_overlap("_words", F.array(*map(F.lit, needed))))
-        .select(key, F.explode(F.split("text", "\n")).alias("line"))
-        .select(key, words(F.col("line")).alias("_words"))
-    )
+    likely = tokens.where(F.arrays_overlap("_words", F.array(*map(F.lit, needed)))).select(key, "_words")
     labels = (
-        match_templates(lines, order, key)
+        match_templates(likely, order, key)
         .groupBy(key)
         .agg(F.collect_set("label").alias("_more"), F.max("containment").alias("_score"))
     )
@@ -158,6 +211,6 @@ def scan(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
 
 
 def _prefix(notice: str, order: dict[str, int]) -> list[str]:
-    """The rarest words of a template, one of which any matching line contains."""
+    """The rarest words of a template, one of which any matching run contains."""
     tokens = sorted(_template_words(notice), key=lambda w: (order[w], w))
     return tokens[: len(tokens) - math.ceil(CONTAINMENT * len(tokens)) + 1]
