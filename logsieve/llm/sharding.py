@@ -2,11 +2,12 @@
 
 Vector bin packing places one group at a time, so it cannot run over every
 document of a large corpus. The documents are therefore first gathered into
-lots: equal texts share a lot, and the number of lots depends on the number
-of shards only. A lot too heavy to be placed as a whole, because one text
-holds much of the corpus, is divided by document id. Each lot is a vector of
-bytes, tokens and rows; the packer takes the heaviest lot first and puts it
-where the dot product with the shard's remaining capacity is highest.
+lots, whose number depends on the number of shards only. Equal texts are
+placed together: they share a lot or, if they are many, have several lots that
+the packer takes as one. Only copies that no shard could hold are dealt to
+several shards. What is placed is a vector of bytes, tokens and rows; the
+packer takes the heaviest first and puts it where the dot product with the
+shard's remaining capacity is highest.
 """
 
 from __future__ import annotations
@@ -63,29 +64,31 @@ def assign_shards(docs: DataFrame, shards: int, key: str = "doc_id", text: str =
     if not total["rows"]:
         return facts.select(key, "size", "text_crc32", F.lit(0).alias("shard"), F.lit(0).cast("long").alias("slot"))
     # A heavy group exceeds a fixed share of all bytes or rows, so there are at most 2 * lots of them.
+    # Its rows are numbered in several lots, so that no task gets them all.
     share = F.greatest(F.col("g_size") / total["size"], F.col("g_rows") / total["rows"]) * lots
     heavy = (
         facts.groupBy("grp")
         .agg(F.sum("size").alias("g_size"), F.count(F.lit(1)).alias("g_rows"))
         .where((share > 1) & (F.col("g_rows") > 1))
-        .select("grp", F.ceil(share).alias("pieces"))
+        .select("grp", F.ceil(share).alias("pieces"), (share <= LOTS_PER_SHARD).alias("fits"))
     )
     piece = F.pmod(F.xxhash64(key, F.lit(1)), F.col("pieces"))
-    in_lots = facts.join(F.broadcast(heavy), on="grp", how="left").withColumn(
-        "lot",
-        F.when(F.col("pieces").isNull(), F.pmod("grp", F.lit(lots)))
-        .otherwise(lots + F.pmod(F.xxhash64("grp", piece), F.lit(4 * lots))),
+    in_lots = (
+        facts.join(F.broadcast(heavy), on="grp", how="left")
+        .withColumn("lot", F.when(F.col("pieces").isNull(), F.pmod("grp", F.lit(lots))).otherwise(F.xxhash64("grp", piece)))
+        .withColumn("unit", F.when(F.col("fits"), F.col("grp")).otherwise(F.col("lot")))
     )
-    vectors = in_lots.groupBy("lot").agg(
+    vectors = in_lots.groupBy("unit", "lot").agg(
         F.sum("size").alias("size"), F.sum("tokens").alias("tokens"), F.count(F.lit(1)).alias("rows")
     )
-    lot_table = vectors.orderBy("lot").toPandas()  # at most 5 * lots rows
-    lot_table["shard"] = pack(lot_table[["size", "tokens", "rows"]].to_numpy(float), shards)
+    lot_table = vectors.orderBy("unit", "lot").toPandas()  # at most 5 * lots rows
+    units = lot_table.groupby("unit")[["size", "tokens", "rows"]].sum()
+    lot_table["shard"] = lot_table["unit"].map(dict(zip(units.index, pack(units.to_numpy(float), shards))))
     lot_table["first"] = lot_table.groupby("shard")["rows"].cumsum() - lot_table["rows"]
-    placed = spark.createDataFrame(lot_table[["lot", "shard", "first"]], "lot long, shard int, first long")
-    order = Window.partitionBy("lot").orderBy(key, "text_crc32", "size")
+    placed = spark.createDataFrame(lot_table[["unit", "lot", "shard", "first"]], "unit long, lot long, shard int, first long")
+    order = Window.partitionBy("unit", "lot").orderBy(key, "text_crc32", "size")
     return (
         in_lots.withColumn("nth", F.row_number().over(order) - 1)
-        .join(F.broadcast(placed), on="lot")
+        .join(F.broadcast(placed), on=["unit", "lot"])
         .select(key, "size", "text_crc32", "shard", (F.col("first") + F.col("nth")).alias("slot"))
     )
