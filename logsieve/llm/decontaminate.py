@@ -5,12 +5,13 @@ the passages' TF-IDF vectors over the benchmark's words are reduced by a
 randomised singular value decomposition. Its sketch is a sum over passages, so
 every task adds up its own share and only small matrices meet. Each benchmark
 item is then compared with every passage of every document by cosine in the
-reduced space. Candidates are checked on their words: the longest common
+reduced space; a long item is cut into passages too, and each is searched for.
+Candidates are checked on the words of the whole item: the longest common
 subsequence with the text around the passage must cover most of the item, and
 so must that with the item's answer, its last sentence unless given.
 
-Benchmark items are the queries. They are handled in blocks of a fixed number,
-so what is sent to the tasks has a fixed bound.
+Benchmark items are the queries. They are handled in blocks of a fixed number
+of passages, so what is sent to the tasks is bounded by that and the longest item.
 """
 
 from __future__ import annotations
@@ -33,14 +34,17 @@ HALF = 16
 #: Dimensions of the reduced space, and extra ones of its random sketch.
 RANK, EXTRA = 128, 16
 
-#: Items handled in one pass over the documents.
-ITEMS_PER_PASS = 2_000
+#: Passages of items searched for in one pass over the documents.
+PASSAGES_PER_PASS = 2_000
 
-#: The vocabulary takes from each item up to this many words, those found in the fewest items.
+#: Items up to this many words are searched for as a whole.
+WHOLE_ITEM = 4 * HALF
+
+#: The vocabulary takes from each passage of an item up to this many words, those found in the fewest items.
 #: After the first few, words found in more than COMMON_SHARE of the items are left out.
 TERMS_PER_ITEM, FIRST_TERMS, COMMON_SHARE = 12, 5, 0.02
 
-#: A passage is compared with an item if it has this many vocabulary words, or as many as the item.
+#: A text's passage is compared with an item's if it has this many vocabulary words, or as many as the item's.
 LEAST_TERMS = 3
 
 #: Least cosine of a candidate, and least share of an item and of its answer found in order.
@@ -62,6 +66,11 @@ def _plain(text: str) -> bytes:
     return text.encode().lower().translate(_PUNCTUATION)
 
 
+def _passages(words: np.ndarray) -> list[np.ndarray]:
+    """The words of an item, a long one in passages of near equal length."""
+    return [words] if len(words) <= WHOLE_ITEM else np.array_split(words, -(-len(words) // (2 * HALF)))
+
+
 class Pattern:
     """A word sequence to be found in texts in order, though not necessarily in a row."""
 
@@ -86,10 +95,11 @@ class Pattern:
 
 @dataclass
 class Items:
-    """One block of benchmark items: their words, answers and topical terms."""
+    """One block of benchmark items: their passages, words, answers and topical terms."""
 
     ids: list[int]
-    words: list[np.ndarray]
+    passages: list[np.ndarray]
+    owners: np.ndarray  # the item of each passage
     patterns: list[Pattern]
     answers: list[Pattern]
     terms: np.ndarray
@@ -99,13 +109,17 @@ class Items:
         words = [words_of(text) for _, text, _ in rows]
         answers = [Pattern(words_of(answer or re.split(r"[.?!\n]\s*(?=\S)", text.strip())[-1])) for _, text, answer in rows]
         every, counts = np.unique(np.concatenate([np.unique(w) for w in words]), return_counts=True)
+        passages = [(i, passage) for i, item in enumerate(words) for passage in _passages(item)]
         terms = set()
-        for item in words:
-            own = np.unique(item)
+        for _, passage in passages:
+            own = np.unique(passage)
             shares = counts[np.searchsorted(every, own)] / len(rows)
             rare = np.argsort(shares, kind="stable")[:TERMS_PER_ITEM]
             terms.update(own[[t for n, t in enumerate(rare) if n < FIRST_TERMS or shares[t] <= COMMON_SHARE]].tolist())
-        return cls([r[0] for r in rows], words, [Pattern(w) for w in words], answers, np.array(sorted(terms), np.uint64))
+        return cls(
+            [r[0] for r in rows], [p for _, p in passages], np.array([i for i, _ in passages]),
+            [Pattern(w) for w in words], answers, np.array(sorted(terms), np.uint64),
+        )
 
 
 class Chunks:
@@ -210,9 +224,9 @@ def latent_space(docs: DataFrame, terms: np.ndarray, idf: np.ndarray, seed: int
 
 def _search(items: Items, space: np.ndarray):
     """space: terms x rank, weighted by IDF."""
-    vectors = np.zeros((len(items.ids), space.shape[1]), dtype=np.float32)
-    needed = np.zeros(len(items.ids), dtype=int)
-    for i, words in enumerate(items.words):
+    vectors = np.zeros((len(items.passages), space.shape[1]), dtype=np.float32)
+    needed = np.zeros(len(items.passages), dtype=int)
+    for i, words in enumerate(items.passages):
         place = np.minimum(np.searchsorted(items.terms, words), len(items.terms) - 1)
         own = place[items.terms[place] == words]
         vectors[i] = space[own].sum(axis=0)
@@ -235,8 +249,8 @@ def _search(items: Items, space: np.ndarray):
             found: dict[tuple[int, int], tuple[float, float]] = {}
             for at in range(0, len(sums), 4_096):
                 cosines = sums[at : at + 4_096] @ vectors.T
-                for p, i in zip(*np.nonzero((cosines >= COSINE) & (terms[at : at + 4_096, None] >= needed))):
-                    half = halves[at + p]
+                for p, q in zip(*np.nonzero((cosines >= COSINE) & (terms[at : at + 4_096, None] >= needed))):
+                    half, i = halves[at + p], int(items.owners[q])
                     doc = int(np.searchsorted(chunk.first_half, half, side="right")) - 1
                     if (doc, i) in found:
                         continue
@@ -245,7 +259,7 @@ def _search(items: Items, space: np.ndarray):
                     text = chunk.words[max(chunk.edges[doc], start - size) : min(chunk.edges[doc + 1], start + 2 * HALF + size)].tolist()
                     overlap = items.patterns[i].share(text, OVERLAP)
                     if overlap and items.answers[i].share(text, ANSWER_OVERLAP):
-                        found[doc, i] = overlap, float(cosines[p, i])
+                        found[doc, i] = overlap, float(cosines[p, q])
             yield pd.DataFrame(
                 [(chunk.keys[d], items.ids[i], *scores) for (d, i), scores in found.items()],
                 columns=["key", "item_id", "overlap", "cosine"],
@@ -266,9 +280,11 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", tex
     answer = F.col("answer") if "answer" in benchmark.columns else F.lit(None).cast("string")
     asked = benchmark.where("text is not null and item_id is not null").select("item_id", "text", answer.alias("answer")).distinct()
     passes: dict[int, list] = {}
-    for n, item in enumerate(asked.orderBy("item_id", "text").toLocalIterator()):
-        if len(words_of(item["text"])):
-            passes.setdefault(n // ITEMS_PER_PASS, []).append(tuple(item))
+    n = 0
+    for item in asked.orderBy("item_id", "text").toLocalIterator():
+        if len(words := words_of(item["text"])):
+            passes.setdefault(n // PASSAGES_PER_PASS, []).append(tuple(item))
+            n += len(_passages(words))
     kind = "key long, item_id long, overlap double, cosine double"
     found = spark.createDataFrame([], kind)
     for block in passes.values():
