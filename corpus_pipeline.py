@@ -15,6 +15,14 @@ from logsieve.llm import bpe, decontaminate, quality, secrets, simhash
 from logsieve.llm.common import stored, table
 
 
+def numbered(docs: DataFrame, name: str) -> DataFrame:
+    """The rows with a unique number ``_row``, stored so that it stays the same.
+
+    Ids may be missing or repeated, so rows are removed by this number.
+    """
+    return stored(docs.withColumn("_row", F.monotonically_increasing_id()), name)
+
+
 def keep_good_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that the quality rules reject."""
     model = quality.fit(docs, table(spark, folder, "labels").where("quality = 1"))
@@ -22,15 +30,19 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Of each group of near copies only the document with the smallest id stays."""
-    groups = simhash.near_duplicates(docs, radius=3, shingle=3)
-    return docs.join(groups.where("doc_id <> component_id").select("doc_id"), on="doc_id", how="left_anti").select(*docs.columns)
+    """Of each group of near copies only one document with the smallest id stays."""
+    rows = numbered(docs, "near-duplicates-rows")
+    groups = simhash.near_duplicates(rows, radius=3, shingle=3, key="_row")
+    by_id = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
+    first = groups.join(rows.select("_row", "doc_id"), on="_row").groupBy("component_id").agg(F.min_by("_row", by_id).alias("_row"))
+    return rows.join(first, on="_row", how="left_semi").select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that contain a benchmark item."""
-    found = decontaminate.contaminated(docs, table(spark, folder, "benchmark"))
-    return docs.join(found.select("doc_id").distinct(), on="doc_id", how="left_anti").select(*docs.columns)
+    rows = numbered(docs, "decontamination-rows")
+    found = decontaminate.contaminated(rows, table(spark, folder, "benchmark"), key="_row")
+    return rows.join(found.select("_row").distinct(), on="_row", how="left_anti").select(*docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
