@@ -3,8 +3,11 @@
 The patterns find assigned passwords and tokens, cloud access keys and long
 hexadecimal strings. A small convolutional network written in numpy then reads
 every other long run of key-like characters together with the text around it
-and adds those that look like the known findings. It is trained on labelled
-findings: spans with their surroundings and a verdict. Its scores are
+and adds those that look like secrets. It is trained on labelled findings:
+spans with their surroundings and a verdict. They are the patterns' findings,
+strings of shapes known to be harmless, and made-up tokens in the documented
+formats of well-known services. Strings of any other shape are not trained on,
+since they may be secrets. The network's scores are
 calibrated to probabilities on findings held out from training, and the
 threshold is set so that it recalls a set share of them.
 """
@@ -36,6 +39,32 @@ KINDS = ("assign", "access", "hex", "model")
 #: Runs that may be a key or token; one without a digit is taken for a word.
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_.=-]{16,}")
 
+#: Harmless shapes: numbers, and words or short numbers with signs between them, as in names, hosts and paths.
+NUMBER = re.compile(r"[0-9+/_.=-]+")
+SIGNS = re.compile(r"[+/_.=-]")
+WORDY = re.compile(r"([A-Z]?[a-z]{1,14}|[A-Z]{1,8})?[0-9]{0,4}")
+
+_LETTERS, _UPPER = string.ascii_letters + string.digits, string.ascii_uppercase + string.digits
+
+#: Documented token formats: fixed parts, and the alphabet and length of random ones.
+TOKEN_FORMATS = (
+    ("ghp_", (_LETTERS, 36)),  # GitHub
+    ("github_pat_", (_LETTERS, 22), "_", (_LETTERS, 59)),
+    ("glpat-", (_LETTERS + "_-", 20)),  # GitLab
+    ("xoxb-", (string.digits, 12), "-", (string.digits, 12), "-", (_LETTERS, 24)),  # Slack
+    ("sk_live_", (_LETTERS, 24)),  # Stripe
+    ("AIza", (_LETTERS + "_-", 35)),  # Google
+    ("SG.", (_LETTERS + "_-", 22), ".", (_LETTERS + "_-", 43)),  # SendGrid
+    ("npm_", (_LETTERS, 36)),
+    ("pypi-AgEIcHlwaS5vcmc", (_LETTERS + "_-", 60)),
+    ("eyJhbGciOiJIUzI1NiJ9.eyJ", (_LETTERS + "_-", 60), ".", (_LETTERS + "_-", 43)),  # signed web tokens
+    ("eyJhbGciOiJSUzI1NiIsInR5cCI6IkpXVCJ9.eyJ", (_LETTERS + "_-", 60), ".", (_LETTERS + "_-", 86)),
+    ((_LETTERS + "+/", 40),),  # secret keys of Amazon Web Services
+)
+
+#: Made-up findings of each token format, and as many harmless ones in all.
+EXAMPLES = 30
+
 BEFORE, VALUE, AFTER = 24, 48, 8
 
 #: At most this many labelled findings train the network.
@@ -76,6 +105,31 @@ def _window(text: str, start: int, end: int) -> tuple[str, str, str]:
     return text[max(0, start - BEFORE) : start], text[start:end], text[end : end + AFTER]
 
 
+def harmless(value: str) -> bool:
+    """Whether a candidate is a number, words, or a mail address or link made of words."""
+    return bool(NUMBER.fullmatch(value)) or all(map(WORDY.fullmatch, SIGNS.split(value)))
+
+
+def example_findings(seed: int = 7) -> list[tuple[str, str, str, int]]:
+    """Made-up tokens of the documented formats, and harmless strings in the same surroundings."""
+    rng = random.Random(seed)
+    word = lambda: "".join(rng.choice(string.ascii_lowercase) for _ in range(rng.randint(2, 9)))
+    digits = lambda n: "".join(rng.choice(string.digits) for _ in range(n))
+    shapes = (
+        lambda: digits(rng.randint(16, 20)),
+        lambda: f"{word()}{digits(1)}.example.com/{word()}/{word()}",
+        lambda: "-".join([word(), word(), word(), digits(4)]),
+        lambda: f"20{digits(2)}-{digits(2)}-{digits(2)}/{word()}_{word()}.txt",
+    )
+    around = lambda: (f"{word()} {word()} {rng.choice(['', '', 'key: ', 'Bearer ', 'https://', word() + '@', '= '])}", rng.choice([" ", ".", "\n", ", "]) + word())
+    tokens = [
+        "".join(part if isinstance(part, str) else "".join(rng.choice(part[0]) for _ in range(part[1])) for part in shape)
+        for shape in TOKEN_FORMATS for _ in range(EXAMPLES)
+    ]
+    rows = [(t, 1) for t in tokens] + [(shapes[i % len(shapes)](), 0) for i in range(len(tokens))]
+    return [(a[-BEFORE:], value[:VALUE], b[:AFTER], label) for value, label in rows for a, b in [around()]]
+
+
 class CharNet:
     """Embedding, one convolution, the maximum over all places, one output."""
 
@@ -206,9 +260,9 @@ def _calibrate(scores: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
 
 
 def labelled_findings(docs: DataFrame, key: str = "doc_id", text: str = "text", limit: int = SAMPLE_DOCS) -> list[tuple]:
-    """Findings to train on, labelled by the fixed patterns.
+    """Findings to train on: those of the fixed patterns, harmless ones and made-up tokens.
 
-    They come from at most ``limit`` documents that hold a candidate, chosen
+    The first two come from at most ``limit`` documents that hold a candidate, chosen
     by a hash of the key. Half of the positive ones lose their variable's
     name, so that the network also learns from the value itself.
     """
@@ -221,6 +275,8 @@ def labelled_findings(docs: DataFrame, key: str = "doc_id", text: str = "text",
                 for start, end in candidates(content):
                     known = any(s < end and start < e for s, _, e in spans)
                     before, value, after = _window(content, start, end)
+                    if not known and not harmless(value):
+                        continue  # it may be a secret of another kind
                     if known and len(rows) % 2:
                         before = re.sub(r"\w+(\W*)$", r"key\1", before)
                     rows.append((before, value[:VALUE], after, int(known)))
@@ -229,8 +285,8 @@ def labelled_findings(docs: DataFrame, key: str = "doc_id", text: str = "text",
     likely = docs.select(F.col(key), text_or_empty(text).alias("text")).where(F.col("text").rlike(r"[A-Za-z0-9+/_.=-]{15}[0-9]"))
     chosen = likely.select(key, "text").orderBy(F.xxhash64(key), key).limit(limit).select("text")
     found = chosen.repartition(8).mapInPandas(label, "before string, value string, after string, label int")
-    found = found.distinct().orderBy(F.xxhash64(*found.columns)).limit(MAX_FINDINGS)
-    return [tuple(r) for r in found.collect()]
+    found = found.distinct().orderBy(F.xxhash64(*found.columns)).limit(MAX_FINDINGS - 2 * EXAMPLES * len(TOKEN_FORMATS))
+    return [tuple(r) for r in found.collect()] + example_findings()
 
 
 def spans_of(text: str, scanner: Scanner | None) -> list[tuple[int, int, int]]:
