@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logsieve.llm import bpe, decontaminate, licenses, lm, quality, repeats, secrets, sharding, simhash, warc
+from logsieve.llm import bpe, decontaminate, languages, licenses, lm, periodic, quality, repeats, search, secrets, sharding, simhash, warc
 from logsieve.llm.common import table
 
 
@@ -93,3 +93,46 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
         "n_spans",
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def collapsed_documents(docs: DataFrame) -> DataFrame:
+    """Periodic runs of words in every document: their number, the strongest one, and digests.
+
+    The strongest run repeats its period most often; of equal ones the first
+    counts, then the one with the smallest period. The digests cover the list
+    of runs and the text without the repetitions.
+    """
+    found = periodic.collapse_runs(docs)
+    # Exponents are compared as fractions: length / period is largest where this order puts it first.
+    stronger = lambda a, b: a["length"] * b["period"] > b["length"] * a["period"]
+    first = F.get("runs", F.lit(0))
+    best = F.aggregate("runs", first, lambda best, run: F.when(stronger(run, best), run).otherwise(best))
+    lines = F.transform("runs", lambda r: F.concat_ws(",", r["start"], r["length"], r["period"]))
+    return found.withColumn("best", best).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "best.start",
+        "best.length",
+        "best.period",
+        F.floor(1000 * F.col("best.length") / F.col("best.period")).alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform(lines, lambda line: F.concat(line, F.lit("\n"))), ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def benchmark_search(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """The ``k`` documents that match each benchmark item best."""
+    return search.search(table(spark, folder, "documents"), table(spark, folder, "benchmark"), k)
+
+
+def documents_by_language(spark: SparkSession, folder: str) -> DataFrame:
+    """The predicted language of every document, learned from three quarters of the labelled ones.
+
+    Which documents are held out depends on their id alone, so the accuracy on
+    them can be compared between runs.
+    """
+    docs = table(spark, folder, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+    model = languages.fit(docs.where(~held_out))
+    judged = docs.select("doc_id", held_out.alias("held_out"), languages.predict(F.col("text"), model).alias("judged"))
+    return judged.select("doc_id", "held_out", F.col("judged.lang").alias("lang_pred"), "judged.score")
