@@ -20,12 +20,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logsieve import schema
-from logsieve.operators import graph, history, layout, merge, quality, reports, sessions, sharing, sketches
+from logsieve.operators import graph, history, layout, merge, periods, quality, reports, sessions, sharing, sketches
+from logsieve.operators.active_users import DailyUsers
 from logsieve.operators.quality import annotate, bad_records as _bad_records
 from logsieve.operators.rules import RULES_BY_NAME
+from logsieve.plans.archive import write_archive
 from logsieve.plans.cdc import apply_cdc
 from logsieve.plans.clean_job import run_clean_job
+from logsieve.plans.daily_load import DailyLogTable
+from logsieve.plans.etl import EtlConfig, run_etl_job
 from logsieve.plans.quality_gate import publish_if_good
+from logsieve.plans.repair import run_repair
 from logsieve.session import run_dir, shared_dir, use_utc
 from logsieve.sources import files, landed
 from logsieve.sources.logs import LANDED_LINES, MODIFIED_LOGS, RAW_LOGS, SESSION_LOGS, read_logs, read_table, table_path
@@ -304,9 +309,9 @@ def read_region_partition(spark: SparkSession, data_dir: str, region: str | None
     return files.read_partition(spark, out, region, clean.schema)
 
 
-def dq_clean_job(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
+def dq_clean_job(spark: SparkSession, data_dir: str, as_of: AsOf = None, location: str | None = None) -> DataFrame:
     """Clean the raw snapshot, publish it by region clustered by user, record run counts; returns the stored rows."""
-    out = f"{run_dir(spark, 'dq_clean_job')}/clean"
+    out = location or f"{run_dir(spark, 'dq_clean_job')}/clean"
     return run_clean_job(spark, raw_logs(spark, data_dir), out, as_of).clean
 
 
@@ -338,10 +343,10 @@ def table_scan_latest(spark: SparkSession, data_dir: str, as_of: AsOf = None) ->
     return table.read(mod.schema)
 
 
-def cdc_apply(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
+def cdc_apply(spark: SparkSession, data_dir: str, as_of: AsOf = None, location: str | None = None) -> DataFrame:
     """Stamp both clean snapshots, write the modified one as the table, merge the raw one in."""
     raw, mod = _both_clean(spark, data_dir, as_of, materialize=True)
-    return apply_cdc(spark, raw, mod, f"{run_dir(spark, 'cdc_apply')}/logs", as_of)
+    return apply_cdc(spark, raw, mod, location or f"{run_dir(spark, 'cdc_apply')}/logs", as_of)
 
 
 # -- published tables ---------------------------------------------------------
@@ -349,20 +354,27 @@ def _store(spark: SparkSession, name: str) -> TableStore:
     return TableStore(spark, database=f"logsieve_{uuid.uuid4().hex[:10]}", location=f"{run_dir(spark, name)}/tables")
 
 
-def clean_logs_load(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
+def clean_logs_load(spark: SparkSession, data_dir: str, as_of: AsOf = None, store: TableStore | None = None) -> DataFrame:
     """The clean_logs table replaced by the clean raw rows; read back."""
-    return _store(spark, "clean_logs_load").replace("clean_logs", clean_records(spark, data_dir, as_of))
+    return (store or _store(spark, "clean_logs_load")).replace("clean_logs", clean_records(spark, data_dir, as_of))
 
 
-def dirty_logs_load(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
+def dirty_logs_load(spark: SparkSession, data_dir: str, as_of: AsOf = None, store: TableStore | None = None) -> DataFrame:
     """The dirty_logs table replaced by filled rejected raw rows, time as text; read back."""
     bad = _bad_records(raw_logs(spark, data_dir), as_of).drop(quality.RULE)
-    return _store(spark, "dirty_logs_load").replace("dirty_logs", quality.fill_defaults(bad))
+    return (store or _store(spark, "dirty_logs_load")).replace("dirty_logs", quality.fill_defaults(bad))
 
 
-def log_summary(spark: SparkSession, data_dir: str, as_of: AsOf = None, run_id: str | None = None) -> DataFrame:
-    """One (total, failed) row appended to log_summary_table for this run; returns that row."""
-    store = _store(spark, "log_summary")
+def log_summary(
+    spark: SparkSession, data_dir: str, as_of: AsOf = None, run_id: str | None = None, store: TableStore | None = None
+) -> DataFrame:
+    """One (total, failed) row appended to log_summary_table for this run; returns that row.
+
+    The table lies in ``store``, by default in the catalog database
+    ``logsieve`` in the shared folder, and outlives the call: each call adds a
+    row, and a repeated ``run_id`` replaces its own.
+    """
+    store = store or TableStore(spark, database="logsieve", location=f"{shared_dir(spark)}/published")
     clean_logs = store.replace("clean_logs", clean_records(spark, data_dir, as_of))
     return store.append_for_run("log_summary_table", reports.log_summary(clean_logs), run_id or uuid.uuid4().hex)
 
@@ -405,11 +417,12 @@ def json_key_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # -- whole job and model --------------------------------------------------------
-def etl_job(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
-    """The whole batch job over both snapshots; returns the merged table."""
-    from logsieve.plans.etl import EtlConfig, run_etl_job
+def etl_job(spark: SparkSession, data_dir: str, as_of: AsOf = None, config: EtlConfig | None = None) -> DataFrame:
+    """The whole batch job over both snapshots; returns the merged table.
 
-    config = EtlConfig(
+    ``config`` says where the outputs go; by default to a new run folder.
+    """
+    config = config or EtlConfig(
         output_dir=f"{run_dir(spark, 'etl_job')}/out", as_of=as_of, database=f"etl_{uuid.uuid4().hex[:10]}"
     )
     return run_etl_job(spark, raw_logs(spark, data_dir), modified_logs(spark, data_dir), config)
@@ -527,3 +540,61 @@ def quality_gate_job(
     table = SnapshotTable(spark, location or f"{run_dir(spark, 'quality_gate')}/logs")
     table.overwrite(quality.clean_records(raw, as_of))
     return publish_if_good(table, raw, candidate, as_of, max_rise)
+
+
+# -- daily loads ----------------------------------------------------------------
+def _daily_table(spark: SparkSession, data_dir: str, location: str | None, as_of: AsOf) -> DailyLogTable:
+    table = DailyLogTable(spark, location or f"{run_dir(spark, 'daily_load')}/logs")
+    table.load(landed_lines(spark, data_dir), as_of)
+    return table
+
+
+def daily_load_job(spark: SparkSession, data_dir: str, location: str | None = None, as_of: AsOf = None) -> DataFrame:
+    """Load the landed days that the table at ``location`` lacks; returns the table.
+
+    Without a location a new table is made and loaded with all days.
+    """
+    return _daily_table(spark, data_dir, location, as_of).read()
+
+
+def log_summary_history(spark: SparkSession, data_dir: str, location: str | None = None, as_of: AsOf = None) -> DataFrame:
+    """As ``daily_load_job``; returns how many rows the table had after each day, and how many failed."""
+    return _daily_table(spark, data_dir, location, as_of).summary()
+
+
+# -- repaired, archived and compared rows ----------------------------------------
+def repair_job(spark: SparkSession, data_dir: str, location: str | None = None, as_of: AsOf = None) -> DataFrame:
+    """Raw rows that pass all rules once spelling, time format and repetition are repaired.
+
+    Those still bad are stored next to them, with the rules they fail.
+    """
+    return run_repair(spark, raw_logs(spark, data_dir), location or f"{run_dir(spark, 'repair')}/rows", as_of)[0]
+
+
+def log_archive_job(
+    spark: SparkSession, data_dir: str, files: int = 16, location: str | None = None, as_of: AsOf = None
+) -> DataFrame:
+    """Clean rows archived so that one user and one hour can each be read from few files."""
+    return write_archive(spark, clean_records(spark, data_dir, as_of), location or f"{run_dir(spark, 'archive')}/logs", files)
+
+
+def rolling_active_users(spark: SparkSession, data_dir: str, location: str | None = None, as_of: AsOf = None) -> DataFrame:
+    """Per date about how many users were active on it and in the week and four weeks up to it."""
+    users = DailyUsers(spark, location or f"{run_dir(spark, 'active_users')}/daily")
+    users.add(clean_records(spark, data_dir, as_of))
+    return users.rolling()
+
+
+def overlapping_sessions(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Stays of users who are active on another device at the same time."""
+    return sessions.overlapping_stays(clean_session_logs(spark, data_dir, as_of))
+
+
+def last_success_before_failure(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Each failed action with the time and app version of the user's last success at it."""
+    return sessions.last_success_before_failure(clean_records(spark, data_dir, as_of))
+
+
+def failure_rate_periods(spark: SparkSession, data_dir: str, limit: float = 1.36, as_of: AsOf = None) -> DataFrame:
+    """Periods of steady failure rate per region and action."""
+    return periods.failure_rate_periods(clean_records(spark, data_dir, as_of), limit)

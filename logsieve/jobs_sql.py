@@ -467,3 +467,66 @@ QUALITY_GATE = (
     )
     + "\n)\nSELECT *, new_share - old_share <= 0.002 AS passed FROM shares"
 )
+
+# Each day's records are judged by themselves; the newest day's row of a log_id stays.
+_WITH_DAILY = f"""WITH {_UNIQUE_RECORDS},
+days AS (SELECT *, CAST(received_at AS DATE) AS load_date FROM recs),
+judged AS (
+  SELECT *, {_PARSE} AS ts, count(*) OVER (PARTITION BY load_date, log_id) AS copies FROM days
+),
+daily AS (
+  SELECT DISTINCT log_id, ts AS timestamp, user_id, action, status, ip_address, region, version, load_date FROM judged
+  WHERE user_id IS NOT NULL AND status IN ('success', 'failed') AND ts <= {_AS_OF}
+    AND coalesce(trim(ip_address, ' '), '') <> '' AND coalesce(trim(action, ' '), '') <> ''
+    AND coalesce(region IN ('IN', 'US', 'EU', 'AU'), true) AND (log_id IS NULL OR copies = 1)
+    AND coalesce(regexp_full_match(version, 'v[0-9]+\\.[0-9]+\\n?'), true)
+)"""
+
+DAILY_LOAD = f"""{_WITH_DAILY}
+SELECT * FROM daily WHERE log_id IS NULL
+UNION ALL
+SELECT * FROM daily WHERE log_id IS NOT NULL QUALIFY row_number() OVER (PARTITION BY log_id ORDER BY load_date DESC) = 1"""
+
+LOG_SUMMARY_HISTORY = f"""{_WITH_DAILY},
+loads AS (SELECT DISTINCT CAST(received_at AS DATE) AS load_date FROM log_files),
+seen AS (
+  SELECT l.load_date, d.log_id, d.status,
+    row_number() OVER (PARTITION BY l.load_date, d.log_id ORDER BY d.load_date DESC) AS age
+  FROM loads l JOIN daily d ON d.load_date <= l.load_date
+)
+SELECT l.load_date, count(s.status) AS total_logs, count_if(s.status = 'failed') AS failed_logs
+FROM loads l LEFT JOIN seen s ON s.load_date = l.load_date AND (s.log_id IS NULL OR s.age = 1)
+GROUP BY l.load_date"""
+
+_BLANKS = "' ' || chr(9) || chr(10) || chr(13)"
+_REPAIRED_TIME = f"""CASE WHEN regexp_full_match(t, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}[Tt ][0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}(\\.[0-9]+)?([Zz]|[+-](0[0-9]:[0-5][0-9]|1[0-7]:[0-5][0-9]|18:00))?')
+  THEN coalesce(strftime(try_strptime(left(t, 10) || ' ' || substr(t, 12, 8), '%Y-%m-%d %H:%M:%S')
+    - CASE WHEN regexp_matches(t, '[+-][0-9]{{2}}:[0-9]{{2}}$')
+        THEN (CASE substr(t, -6, 1) WHEN '-' THEN -1 ELSE 1 END) * (CAST(substr(t, -5, 2) AS INT) * 60 + CAST(substr(t, -2) AS INT)) ELSE 0 END
+      * INTERVAL 1 MINUTE, '%Y-%m-%dT%H:%M:%SZ'), t) ELSE t END"""
+
+REPAIR = f"""{_WITH_CLEAN},
+stripped AS (SELECT *, trim(timestamp, {_BLANKS}) AS t FROM app_logs),
+repaired AS (
+  SELECT DISTINCT log_id, {_REPAIRED_TIME} AS timestamp, user_id, action, lower(trim(status, {_BLANKS})) AS status, ip_address,
+    upper(trim(region, {_BLANKS})) AS region, version
+  FROM stripped
+),
+{_clean('repaired', 'rescued')}
+SELECT * FROM rescued EXCEPT SELECT * FROM clean"""
+
+OVERLAPPING_SESSIONS = f"""{_WITH_SESSIONS},
+stays AS (
+  SELECT user_id, session_id, device_id, min(timestamp) AS stay_start, max(timestamp) AS stay_end
+  FROM clean WHERE session_id IS NOT NULL AND device_id IS NOT NULL GROUP BY ALL
+)
+SELECT a.*, count(*) AS overlaps FROM stays a JOIN stays b
+ON a.user_id = b.user_id AND a.device_id <> b.device_id AND a.stay_start <= b.stay_end AND b.stay_start <= a.stay_end
+GROUP BY ALL"""
+
+LAST_SUCCESS_BEFORE_FAILURE = f"""{_WITH_CLEAN},
+successes AS (SELECT user_id, action, timestamp, min(version) AS version FROM clean WHERE status = 'success' GROUP BY ALL)
+SELECT c.log_id, c.user_id, c.action, c.version, c.timestamp AS failed_at, s.timestamp AS last_success_at,
+  s.version AS last_success_version, date_diff('second', s.timestamp, c.timestamp) AS seconds_since
+FROM clean c ASOF LEFT JOIN successes s ON c.user_id = s.user_id AND c.action = s.action AND c.timestamp > s.timestamp
+WHERE c.status = 'failed'"""

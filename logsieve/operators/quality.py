@@ -99,6 +99,16 @@ def annotate(
     return tagged.select(*[F.col(c) for c in cols], tags.alias(violations))
 
 
+def annotate_within(df: DataFrame, group: str, as_of: datetime | str | None = None, key: str = "log_id") -> DataFrame:
+    """As :func:`annotate`, with keys counted within each value of ``group`` only."""
+    tagged = annotate(df, as_of, rules=[r for r in LOG_RULES if not r.needs_key_counts])
+    scoped = tagged.withColumn("__scoped", F.when(F.col(key).isNotNull(), F.concat_ws(" ", group, key)))
+    flagged = _flag_repeated(scoped, "__scoped", "__repeated").drop("__scoped")
+    failed = F.when(F.col("__repeated"), F.array_append(VIOLATIONS, "duplicate_log_id")).otherwise(F.col(VIOLATIONS))
+    in_order = F.array_intersect(F.array(*map(F.lit, schema.RULE_NAMES)), failed)
+    return flagged.withColumn(VIOLATIONS, in_order).drop("__repeated")
+
+
 def rule_failures(df: DataFrame, rule: Rule | str, as_of: datetime | str | None = None) -> DataFrame:
     """Rows of ``df`` failing one rule, each input row as often as it occurs."""
     if isinstance(rule, str):

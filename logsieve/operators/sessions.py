@@ -132,3 +132,83 @@ def session_funnel(clean: DataFrame, steps: Sequence[str] = ("view", "add_to_car
         for i, (action, c) in enumerate(zip(steps, reached))
     ]
     return totals.select(F.inline(F.array(*rows)))
+
+
+def overlapping_stays(clean: DataFrame) -> DataFrame:
+    """Stays of a user that overlap stays of the same user on another device, with their number.
+
+    A stay is what one user does in one session on one device, from the first
+    event to the last. Overlaps are counted, not listed: of the stays on other
+    devices, those that began by the end of this one, less those that ended
+    before its start. The running counts hold one row per second at most.
+    """
+    stay = ["user_id", "session_id", "device_id"]
+    stays = (
+        clean.where(F.col("session_id").isNotNull() & F.col("device_id").isNotNull())
+        .groupBy(*stay)
+        .agg(F.min("timestamp").alias("stay_start"), F.max("timestamp").alias("stay_end"))
+    )
+    start = F.struct(F.col("stay_start").alias("at"), F.lit(1).alias("begun"), F.lit(0).alias("over"))
+    end = F.struct(F.col("stay_end").alias("at"), F.lit(0).alias("begun"), F.lit(1).alias("over"))
+    sums = [F.sum(c).alias(c) for c in ("begun", "over")]
+    points = stays.select("user_id", "device_id", F.inline(F.array(start, end))).groupBy("user_id", "device_id", "at").agg(*sums)
+
+    def running(counts: DataFrame, keys: list[str], prefix: str) -> DataFrame:
+        so_far = Window.partitionBy(*keys).orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
+        return counts.select(
+            *keys, "at", F.sum("begun").over(so_far).alias(f"{prefix}_begun"), (F.sum("over").over(so_far) - F.col("over")).alias(f"{prefix}_over")
+        )
+
+    everywhere = running(points.groupBy("user_id", "at").agg(*sums), ["user_id"], "all")
+    here = running(points, ["user_id", "device_id"], "own")
+    elsewhere = here.join(everywhere, on=["user_id", "at"]).select(
+        "user_id",
+        "device_id",
+        "at",
+        (F.col("all_begun") - F.col("own_begun")).alias("begun"),
+        (F.col("all_over") - F.col("own_over")).alias("over"),
+    )
+    begun = elsewhere.select("user_id", "device_id", F.col("at").alias("stay_end"), "begun")
+    over = elsewhere.select("user_id", "device_id", F.col("at").alias("stay_start"), "over")
+    return (
+        stays.join(begun, on=["user_id", "device_id", "stay_end"])
+        .join(over, on=["user_id", "device_id", "stay_start"])
+        .select(*stay, "stay_start", "stay_end", (F.col("begun") - F.col("over")).alias("overlaps"))
+        .where(F.col("overlaps") > 0)
+    )
+
+
+def last_success_before_failure(clean: DataFrame) -> DataFrame:
+    """Each failed row with the user's last earlier success at the same action.
+
+    Successes are looked up within the day, and the last one of earlier days is
+    carried over, so a very active user is divided over many tasks. Of several
+    successes in one second the smallest version counts.
+    """
+    who = ["user_id", "action"]
+    succeeded = F.col("status") == "success"
+    moments = clean.groupBy(*who, F.to_date("timestamp").alias("day"), "timestamp").agg(
+        F.max(succeeded).alias("succeeded"), F.min(F.when(succeeded, F.col("version"))).alias("version")
+    )
+    moments = moments.withColumn("success", F.when(F.col("succeeded"), F.struct("timestamp", "version")))
+    before = lambda keys, order: Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    days = moments.groupBy(*who, "day").agg(F.max("success").alias("success"))
+    carried = days.select(*who, "day", F.max("success").over(before(who, "day")).alias("carried"))
+    last = (
+        moments.withColumn("same_day", F.max("success").over(before([*who, "day"], "timestamp")))
+        .join(carried, on=[*who, "day"])
+        .select(*who, "timestamp", F.coalesce("same_day", "carried").alias("last"))
+    )
+    return (
+        clean.where(F.col("status") == "failed")
+        .join(last, on=[*who, "timestamp"])
+        .select(
+            "log_id",
+            *who,
+            "version",
+            F.col("timestamp").alias("failed_at"),
+            F.col("last.timestamp").alias("last_success_at"),
+            F.col("last.version").alias("last_success_version"),
+            (F.unix_seconds("timestamp") - F.unix_seconds("last.timestamp")).alias("seconds_since"),
+        )
+    )

@@ -8,6 +8,8 @@ scan and splits like any other column expression.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,17 +27,21 @@ def _records_text(body: Column) -> Column:
     all objects gives its elements. Anything else (including an empty array,
     which holds no record) gives NULL.
     """
-    # Inside brackets the parser has to read to the end of the line, so text after the record is seen.
     # Reading elements as maps tells objects from strings that look like objects.
-    line, strict = F.concat(F.lit("["), body, F.lit("]")), {"allowSingleQuotes": "false"}
+    line, strict = F.concat(F.lit("["), body, F.lit("]")), {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
     record = T.MapType(T.StringType(), T.StringType())
     one = F.from_json(line, T.ArrayType(record), strict)
     many = F.from_json(line, T.ArrayType(T.ArrayType(record)), strict)
     one_ok = (F.size(one) == 1) & F.get(one, F.lit(0)).isNotNull()
     inner = F.get(many, F.lit(0))
     many_ok = (F.size(many) == 1) & (F.size(inner) > 0) & F.forall(inner, lambda e: e.isNotNull())
-    return F.when(F.coalesce(one_ok, F.lit(False)), F.array(body)).when(
-        F.coalesce(many_ok, F.lit(False)), F.from_json(body, T.ArrayType(T.StringType()), strict)
+    # The parser stops where the array ends. A mark that no line can know, read as the second and
+    # last element, shows that it got through the whole line and met one value there.
+    mark = uuid.uuid4().hex
+    marked = F.from_json(F.concat(F.lit("["), body, F.lit(f',"{mark}"]')), T.ArrayType(T.StringType()), strict)
+    whole = F.coalesce((F.size(marked) == 2) & (F.get(marked, F.lit(1)) == mark), F.lit(False))
+    return F.when(whole & F.coalesce(one_ok, F.lit(False)), F.array(body)).when(
+        whole & F.coalesce(many_ok, F.lit(False)), F.from_json(body, T.ArrayType(T.StringType()), strict)
     )
 
 
@@ -57,7 +63,11 @@ def parse_landed_lines(lines: DataFrame) -> DataFrame:
     Keys match exactly; a missing key or JSON null gives NULL; a number,
     boolean or nested value gives its JSON text; string escapes are decoded.
     """
-    texts = with_record_texts(lines)
+    return records_of(with_record_texts(lines))
+
+
+def records_of(texts: DataFrame) -> DataFrame:
+    """The records of lines that carry their record texts already."""
     exploded = texts.where(F.col("__records").isNotNull()).select(
         *_line_meta(texts), F.explode("__records").alias("__record")
     )
@@ -68,7 +78,11 @@ def parse_landed_lines(lines: DataFrame) -> DataFrame:
 
 def quarantine_lines(lines: DataFrame) -> DataFrame:
     """Non-empty lines that are neither a JSON object nor a JSON array of objects."""
-    texts = with_record_texts(lines)
+    return unreadable_of(with_record_texts(lines))
+
+
+def unreadable_of(texts: DataFrame) -> DataFrame:
+    """The unreadable ones among lines that carry their record texts already."""
     return texts.where((F.col("body") != F.lit("")) & F.col("__records").isNull()).select(
         *_line_meta(texts), F.col("body")
     )

@@ -15,6 +15,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logsieve.sources.snapshots import path_exists
+
 RUN_ID = "run_id"
 
 # Named views over clean_logs: name -> condition, as SQL.
@@ -67,6 +69,9 @@ class TableStore:
         cols = ", ".join(f"{_quote(f.name)} {f.dataType.simpleString()}" for f in df.schema.fields)
         loc = f" LOCATION '{path}'" if path else ""
         self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.qualified(name)} ({cols}) USING parquet{parts}{loc}")
+        if partition_by and path and path_exists(self.spark, path):
+            # A new catalog may meet a folder that earlier runs have filled.
+            self.spark.sql(f"MSCK REPAIR TABLE {self.qualified(name)}")
 
     def replace(self, name: str, df: DataFrame) -> DataFrame:
         """Create ``name`` if missing, empty it, load ``df``; return it read back."""

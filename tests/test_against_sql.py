@@ -68,13 +68,20 @@ CASES = {
     "new_device_alerts": (jobs.new_device_alerts, sql.NEW_DEVICE_ALERTS),
     "log_history_job": (jobs.log_history_job, sql.LOG_HISTORY),
     "quality_gate_job": (jobs.quality_gate_job, sql.QUALITY_GATE),
+    "daily_load_job": (jobs.daily_load_job, sql.DAILY_LOAD),
+    "log_summary_history": (jobs.log_summary_history, sql.LOG_SUMMARY_HISTORY),
+    "repair_job": (jobs.repair_job, sql.REPAIR),
+    "log_archive_job": (jobs.log_archive_job, sql.CLEAN_RECORDS),
+    "overlapping_sessions": (jobs.overlapping_sessions, sql.OVERLAPPING_SESSIONS),
+    "last_success_before_failure": (jobs.last_success_before_failure, sql.LAST_SUCCESS_BEFORE_FAILURE),
 }
 for _rule, _sql in sql.RULE_FAILURES.items():
     CASES[f"dq_{_rule}"] = (getattr(jobs, f"dq_{_rule}"), _sql)
 
 
 ODD_SUBSET = ["clean_records", "bad_records", "dq_run_counts", "merge_upsert", "read_json_logs", "json_quarantine", "log_history_job",
-              "session_report", "session_funnel", "failed_login_bursts", "new_device_alerts", "quality_gate_job"]
+              "session_report", "session_funnel", "failed_login_bursts", "new_device_alerts", "quality_gate_job",
+              "daily_load_job", "log_summary_history", "repair_job", "overlapping_sessions", "last_success_before_failure"]
 
 
 def _check(spark, data, name):

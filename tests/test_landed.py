@@ -14,6 +14,11 @@ LINES = [
     ("f1", 6, "[1,2]"),
     ("f1", 7, '{"version":"v1.0","log_id":null,"session":"s"}'),
     ("f1", 8, "[]"),
+    ("f1", 9, '{"log_id":"x"}]'),
+    ("f1", 10, '{"log_id":"x"}] junk'),
+    ("f1", 11, '[{"log_id":"x"}]] x'),
+    ("f1", 12, '{"log_id":NaN}'),
+    ("f1", 13, '{"log_id":"x"},{"log_id":"y"}'),
 ]
 
 
@@ -29,9 +34,9 @@ def test_records_quarantine_and_law(spark):
     assert set(got) == {(1, "a"), (2, "b"), (2, "c"), (7, None)}
     assert got[(1, "a")].version == "1.2" and got[(2, "c")].action == "tab\there"
     bad = sorted(r.line_no for r in landed.quarantine_lines(lines).collect())
-    assert bad == [4, 5, 6, 8]
+    assert bad == [4, 5, 6, *range(8, 14)]
     # Every non-empty line either yields records or is quarantined, never both.
-    assert set(bad).isdisjoint({n for n, _ in got}) and set(bad) | {n for n, _ in got} == {1, 2, 4, 5, 6, 7, 8}
+    assert set(bad).isdisjoint({n for n, _ in got}) and set(bad) | {n for n, _ in got} == {1, 2, *range(4, 14)}
 
 
 def test_key_coverage_counts_records_per_top_level_key(spark):

@@ -6,6 +6,7 @@ import os
 import pyarrow.parquet as pq
 import pytest
 
+from logsieve import jobs
 from logsieve.operators.layout import cluster_by_user
 from logsieve.operators.quality import parse_time_column
 from logsieve.schema import CLEAN_SCHEMA
@@ -114,3 +115,16 @@ def test_clustered_write_spreads_a_hot_user_over_sorted_files(spark, tmp_dir):
     assert with_hot >= 4
     back = files.read_partitioned(spark, f"{tmp_dir}/hot", df.schema)
     assert back.count() == 2000
+
+
+def test_summary_table_grows_by_one_row_per_run(spark, tmp_dir, data_root):
+    """Also when a new catalog meets the folder that earlier runs have filled."""
+    data = f"{data_root}/sf0.001"
+    store = TableStore(spark, database="summary_runs", location=f"{tmp_dir}/published")
+    first = jobs.log_summary(spark, data, run_id="monday", store=store).collect()
+    assert jobs.log_summary(spark, data, run_id="tuesday", store=store).collect() == first
+    jobs.log_summary(spark, data, run_id="tuesday", store=store)
+    assert store.read("log_summary_table").count() == 2
+    later = TableStore(spark, database="summary_runs_later", location=f"{tmp_dir}/published")
+    jobs.log_summary(spark, data, run_id="wednesday", store=later)
+    assert later.read("log_summary_table").count() == 3
