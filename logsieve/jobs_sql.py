@@ -530,3 +530,13 @@ SELECT c.log_id, c.user_id, c.action, c.version, c.timestamp AS failed_at, s.tim
   s.version AS last_success_version, date_diff('second', s.timestamp, c.timestamp) AS seconds_since
 FROM clean c ASOF LEFT JOIN successes s ON c.user_id = s.user_id AND c.action = s.action AND c.timestamp > s.timestamp
 WHERE c.status = 'failed'"""
+
+STREAM_MERGE = f"""WITH {_RECORD_LINES.replace('FROM log_files', 'FROM (SELECT DISTINCT * FROM log_files)')},
+recs AS (
+  SELECT file_name, line_no, received_at, place, {_FIELDS}
+  FROM (SELECT file_name, line_no, received_at, unnest(records) AS rec, unnest(range(len(records))) AS place FROM lines WHERE records IS NOT NULL)
+),
+{_flags('recs')},
+good AS (SELECT * FROM flags WHERE NOT ({_ANY_FAILED.replace('duplicate_log_id', 'false')}))
+SELECT log_id, ts AS timestamp, user_id, action, status, ip_address, region, version, received_at FROM good
+QUALIFY log_id IS NULL OR row_number() OVER (PARTITION BY log_id ORDER BY received_at DESC, file_name DESC, line_no DESC, place DESC) = 1"""
