@@ -102,7 +102,13 @@ def _codes(windows: list[tuple[str, str, str]]) -> np.ndarray:
 
 
 def _window(text: str, start: int, end: int) -> tuple[str, str, str]:
-    return text[max(0, start - BEFORE) : start], text[start:end], text[end : end + AFTER]
+    """What the network sees of a candidate from ``start`` on: its surroundings and as much of it as fits."""
+    return text[max(0, start - BEFORE) : start], text[start : min(end, start + VALUE)], text[end : end + AFTER]
+
+
+def _places(start: int, end: int) -> range:
+    """Where to look at a candidate: at its start, and for long ones in overlapping steps up to its end."""
+    return range(start, max(start + 1, end - VALUE // 2), VALUE // 2)
 
 
 def harmless(value: str) -> bool:
@@ -275,16 +281,20 @@ def labelled_findings(docs: DataFrame, key: str = "doc_id", text: str = "text",
                 for start, end in candidates(content):
                     known = any(s < end and start < e for s, _, e in spans)
                     before, value, after = _window(content, start, end)
-                    if not known and not harmless(value):
-                        continue  # it may be a secret of another kind
-                    if known and len(rows) % 2:
+                    if not known:
+                        # Others may be secrets of another kind.
+                        places = _places(start, end) if harmless(content[start:end]) else ()
+                        rows += [(*_window(content, at, end), 0) for at in places]
+                        continue
+                    if len(rows) % 2:
                         before = re.sub(r"\w+(\W*)$", r"key\1", before)
-                    rows.append((before, value[:VALUE], after, int(known)))
+                    rows.append((before, value, after, 1))
             yield pd.DataFrame(rows, columns=["before", "value", "after", "label"])
 
     likely = docs.select(F.col(key), text_or_empty(text).alias("text")).where(F.col("text").rlike(r"[A-Za-z0-9+/_.=-]{15}[0-9]"))
-    chosen = likely.select(key, "text").orderBy(F.xxhash64(key), key).limit(limit).select("text")
-    found = chosen.repartition(8).mapInPandas(label, "before string, value string, after string, label int")
+    # Ids are chosen first, so that no task ever holds the texts of all.
+    chosen = likely.select(key).orderBy(F.xxhash64(key), key).limit(limit).distinct()
+    found = likely.join(F.broadcast(chosen), on=key, how="left_semi").select("text").mapInPandas(label, "before string, value string, after string, label int")
     found = found.distinct().orderBy(F.xxhash64(*found.columns)).limit(MAX_FINDINGS - 2 * EXAMPLES * len(TOKEN_FORMATS))
     return [tuple(r) for r in found.collect()] + example_findings()
 
@@ -304,9 +314,15 @@ def _all_spans(texts: list[str], scanner: Scanner | None) -> list[list[tuple[int
         for start, end in candidates(t)
         if not any(s < end and start < e for s, _, e in spans[i])
     ]
-    likely = scanner.probability(_codes([_window(texts[i], a, b) for i, a, b in open_])) >= scanner.threshold
-    for (i, start, end), yes in zip(open_, likely):
-        if yes:
+    # A secret may stand anywhere in a candidate, as behind a link, so the highest of its windows counts.
+    looks = [(n, at) for n, (_, start, end) in enumerate(open_) for at in _places(start, end)]
+    chances = np.zeros(len(open_))
+    for some in range(0, len(looks), 50_000):
+        part = looks[some : some + 50_000]
+        windows = [_window(texts[open_[n][0]], at, open_[n][2]) for n, at in part]
+        np.maximum.at(chances, [n for n, _ in part], scanner.probability(_codes(windows)))
+    for (i, start, end), chance in zip(open_, chances):
+        if chance >= scanner.threshold:
             spans[i].append((start, KINDS.index("model"), end))
     return [sorted(s) for s in spans]
 

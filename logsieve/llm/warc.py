@@ -32,6 +32,9 @@ from logsieve.session import run_dir
 
 DATA, INDEX = "archive/data.warc.gz", "indexes/index.cdxj"
 
+#: Stands for a missing page_id in the archives.
+NO_ID = -(2**63)
+
 #: A package is closed once its records have this many bytes.
 PACKAGE_BYTES = 64 << 20
 
@@ -148,7 +151,9 @@ def write_archives(pages: DataFrame, folder: str, package_bytes: int = PACKAGE_B
     """Archive pages (page_id, url, html); returns the paths of the packages in use.
 
     Of pages with equal payloads the one with the largest page_id is stored
-    as a response and the others as revisits. A NULL url or html is empty.
+    as a response and the others as revisits. A NULL url or html is empty. A
+    page without an id counts as smaller than all others; rows that repeat the
+    largest id of their payload are all responses.
     """
     payload = F.encode(F.coalesce("html", F.lit("")), "UTF-8")
     rows = pages.select("page_id", "url", "html", F.sha1(payload).alias("sha"))
@@ -159,13 +164,16 @@ def write_archives(pages: DataFrame, folder: str, package_bytes: int = PACKAGE_B
         .where("copies > 1")
         .select("sha", "kept")
     )
-    rows = spread_join(rows, repeated, "sha", by="page_id").select("page_id", "url", "html", "kept")
+    # Pandas would turn integers beside a NULL into floating-point numbers, so no NULL goes there.
+    rows = spread_join(rows, repeated, "sha", by="page_id").select(
+        F.coalesce("page_id", F.lit(NO_ID)).alias("page_id"), "url", "html", F.coalesce("kept", "page_id", F.lit(NO_ID)).alias("kept")
+    )
 
     def write(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         records, index, size = [], [], 0
         for part in parts:
             for page_id, url, html, kept in part.itertuples(index=False):
-                refers_to = None if pd.isna(kept) or kept == page_id else int(kept)
+                refers_to = None if kept == page_id else kept
                 data = gzip.compress(warc_record(page_id, url or "", (html or "").encode(), refers_to), 1, mtime=0)
                 index.append(f"{page_id} {DATE} {json.dumps({'offset': size, 'length': len(data)})}\n")
                 records.append(data)
@@ -222,7 +230,7 @@ def read_archives(packages: DataFrame) -> DataFrame:
 
     kinds = "page_id long, url string, payload binary, payload_bytes long, payload_digest string, record_type string, refers_to long"
     spread = packages.repartition(packages.sparkSession.sparkContext.defaultParallelism * 2, "path")
-    return spread.mapInPandas(read, kinds)
+    return spread.mapInPandas(read, kinds).withColumn("page_id", F.nullif("page_id", F.lit(NO_ID)))
 
 
 def archive_round_trip(pages: DataFrame) -> DataFrame:
