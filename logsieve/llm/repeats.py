@@ -58,6 +58,7 @@ class RunIndex:
         self.targets = np.empty(len(order), np.int64)
         self.targets[order] = np.cumsum(sizes[order]) - sizes[order]
         self.by_letter, self.letter_edges = order, np.searchsorted(self.letters[order], np.arange(257))
+        self.letter_runs = self.letters[order].astype(np.int64) * len(order) + order
         new = np.concatenate([[True], ~self._agree(suffixes[1:], suffixes[:-1])])
         self.contexts = np.flatnonzero(new)
         self.smallest = np.minimum.reduceat(owners[suffixes], self.contexts)
@@ -84,11 +85,17 @@ class RunIndex:
 
     def _agree(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         """Whether two places of the text start with the same ``length`` bytes of one part."""
-        same = np.ones(len(a), dtype=bool)
-        for k in range(self.length):
+        n = len(self.text)
+        ring = np.concatenate([self.text, np.resize(self.text, self.length + 8)])
+        eights = np.ndarray(n + self.length, "<u8", ring, strides=(1,))
+        # Eight bytes at a time; the last eight overlap those before.
+        places = [*range(0, self.length - 7, 8), max(0, self.length - 8)]
+        mask = np.uint64(2 ** (8 * min(8, self.length)) - 1)
+        part_end = np.minimum.accumulate(np.where(self.text == 0, np.arange(n), n)[::-1])[::-1]
+        same = part_end[a] - a >= self.length
+        for k in places:
             left = np.flatnonzero(same)
-            x, y = self.text[(a[left] + k) % len(self.text)], self.text[(b[left] + k) % len(self.text)]
-            same[left] = (x == y) & (x != 0)
+            same[left] = (eights[a[left] + k] ^ eights[b[left] + k]) & mask == 0
         return same
 
     def _run(self, rows: np.ndarray) -> np.ndarray:
@@ -120,7 +127,7 @@ class RunIndex:
         """Go on from the nearest run of the letter above or below, whichever matches longer."""
         low, high = self.letter_edges[letter], self.letter_edges[letter.astype(int) + 1]
         order = self.by_letter
-        below = np.array([l + np.searchsorted(order[l:h], r) for l, h, r in zip(low, high, run)], dtype=np.int64)
+        below = np.searchsorted(self.letter_runs, letter.astype(np.int64) * len(order) + run)
         best_row, best_size = np.zeros(len(at), np.int64), np.zeros(len(at), np.int64)
         for candidate, last in ((below - 1, True), (below, False)):
             there = (candidate >= low) & (candidate < high)
@@ -189,19 +196,38 @@ def _firsts(hashes: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return content, keys == np.minimum.reduceat(keys[order], np.flatnonzero(new))[content]
 
 
-def _spans(keys: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pd.DataFrame:
-    """A row per document with its spans, touching ones merged."""
+def _merged(keys: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The spans of each document in order, touching ones merged."""
+    if not len(keys):
+        return keys, starts, ends
     order = np.lexsort((starts, keys))
     keys, starts, ends = keys[order], starts[order], ends[order]
-    change = np.concatenate([[True], keys[1:] != keys[:-1]]) if len(keys) else np.zeros(0, bool)
+    change = np.concatenate([[True], keys[1:] != keys[:-1]])
     doc = np.cumsum(change)
     reach = np.maximum.accumulate(ends + doc * 2**40) - doc * 2**40
-    new = change | np.concatenate([[True], starts[1:] > reach[:-1]]) if len(keys) else change
-    first = np.flatnonzero(new)
-    keys, starts, ends = keys[first], starts[first], reach[np.append(first[1:], len(reach)) - 1] if len(first) else ends
-    cuts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])) if len(keys) else first
-    both = np.stack([starts, ends], axis=1).astype("<i4")
-    return pd.DataFrame({"key": keys[cuts], "spans": pd.Series([x.tobytes() for x in np.split(both, cuts[1:])] if len(cuts) else [], dtype=object)})
+    first = np.flatnonzero(change | np.concatenate([[True], starts[1:] > reach[:-1]]))
+    return keys[first], starts[first], reach[np.append(first[1:], len(reach)) - 1]
+
+
+def _packed_marks(marks: tuple[np.ndarray, ...]) -> bytes:
+    return packed(np.concatenate(marks).astype(np.int64).view(np.uint64))
+
+
+def _unpacked_marks(rows: pd.Series) -> list[tuple[np.ndarray, ...]]:
+    """Documents, starts and ends of each row's spans."""
+    return [tuple(np.split(unpacked(row).view(np.int64), 3)) for row in rows]
+
+
+def _together(marks: list[tuple[np.ndarray, ...]]) -> tuple[np.ndarray, ...]:
+    return _merged(*(np.concatenate(part) for part in zip(*marks)))
+
+
+def _unite(found: pd.DataFrame) -> pd.DataFrame:
+    """A row per document with all its spans."""
+    keys, starts, ends = _together(_unpacked_marks(found["marks"]))
+    cuts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+    both = np.stack([starts, ends], axis=1)
+    return pd.DataFrame({"key": keys[cuts], "spans": [part.tobytes() for part in np.split(both, cuts[1:])]})
 
 
 def _deal(shares: int):
@@ -220,8 +246,9 @@ def _deal(shares: int):
                 texts.append(text)
             chunk, keys, hashes, docs, starts, at, sizes = map(np.concatenate, zip(*found))
             _, first = _firsts(hashes, docs)
-            settled = _spans(docs[~first], at[~first], (at + sizes)[~first])
-            yield pd.DataFrame({"share": settled["key"] % shares, "key": settled["key"], "spans": settled["spans"], "text": None, "facts": None})
+            settled = _merged(docs[~first], at[~first], (at + sizes)[~first])
+            if len(settled[0]):
+                yield pd.DataFrame({"share": [int(settled[0][0]) % shares], "text": [b""], "facts": [_packed_marks(settled)]})
             share = (mixed(keys) % np.uint64(shares)).astype(np.int64)
             order = np.flatnonzero(first)[np.argsort(share[first], kind="stable")]
             cuts = np.searchsorted(share[order], np.arange(shares + 1))
@@ -239,17 +266,31 @@ def _deal(shares: int):
                 rows = rows[np.argsort(chunk[rows], kind="stable")]
                 if len(rows):
                     facts = np.concatenate([docs[rows], at[rows], sizes[rows]]).astype(np.int64).view(np.uint64)
-                    yield pd.DataFrame({"share": [s], "key": [None], "spans": [None], "text": [compress(np.concatenate(pieces[s]).tobytes())], "facts": [packed(facts)]})
+                    yield pd.DataFrame({"share": [s], "text": [compress(np.concatenate(pieces[s]).tobytes())], "facts": [packed(facts)]})
 
     return deal
 
 
-def _settle(dealt: pd.DataFrame) -> pd.DataFrame:
-    """Spans of one share's segments that a smaller document has."""
-    passed = dealt[dealt["spans"].notna()][["key", "spans"]]
-    rows = dealt[dealt["text"].notna()]
-    if not len(rows):
-        return passed
+def _settle(groups: int):
+    """Spans of one share's segments that a smaller document has, a row for each group of documents."""
+
+    def settle(dealt: pd.DataFrame) -> pd.DataFrame:
+        known = dealt["text"].str.len() == 0
+        marks = _unpacked_marks(dealt["facts"][known])
+        if not known.all():
+            marks.append(_repeated(dealt[~known]))
+        keys, starts, ends = _together(marks)
+        group = keys % groups
+        order = np.argsort(group, kind="stable")
+        cuts = np.flatnonzero(np.concatenate([[True], np.diff(group[order]) != 0])) if len(keys) else order
+        parts = np.split(order, cuts[1:]) if len(keys) else []
+        return pd.DataFrame({"group": [group[p[0]] for p in parts], "marks": [_packed_marks((keys[p], starts[p], ends[p])) for p in parts]})
+
+    return settle
+
+
+def _repeated(rows: pd.DataFrame) -> tuple[np.ndarray, ...]:
+    """Documents, starts and ends of what a smaller document has."""
     text = np.concatenate([np.frombuffer(zstandard.ZstdDecompressor().decompress(t), np.uint8) for t in rows["text"]])
     docs, at, sizes = (np.concatenate(x) for x in zip(*(np.split(unpacked(f).view(np.int64), 3) for f in rows["facts"])))
     ends = np.cumsum(sizes)
@@ -283,8 +324,7 @@ def _settle(dealt: pd.DataFrame) -> pd.DataFrame:
         place = np.minimum(np.searchsorted(again, every[likely]), len(again) - 1)
         found = np.unique(string_of[likely[again[place] == every[likely]]])
         marks.append(_partial(text, docs, at, starts, sizes, found, content, first))
-    found = _spans(*(np.concatenate(x) for x in zip(*marks)))
-    return pd.concat([passed, found], ignore_index=True) if len(passed) else found
+    return _together(marks)
 
 
 def _partial(text, docs, at, starts, sizes, overlapping, content, first) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -315,12 +355,11 @@ def _partial(text, docs, at, starts, sizes, overlapping, content, first) -> tupl
 
 
 def repeated_spans(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """(key, spans) for documents with bytes to remove; spans are lists of packed (start, end) pairs."""
+    """(key, spans) for documents with bytes to remove; spans are packed (start, end) pairs."""
     rows = docs.where(F.col(key).isNotNull() & (F.octet_length(text) >= LENGTH)).select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
-    total = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    kind = "share long, key long, spans binary, text binary, facts binary"
-    settled = rows.mapInPandas(_deal(total // SHARE + 1), kind).groupBy("share").applyInPandas(_settle, "key long, spans binary")
-    return settled.groupBy("key").agg(F.collect_list("spans").alias("spans"))
+    shares = (rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // SHARE + 1
+    found = rows.mapInPandas(_deal(shares), "share long, text binary, facts binary").groupBy("share").applyInPandas(_settle(shares), "group long, marks binary")
+    return found.groupBy("group").applyInPandas(_unite, "key long, spans binary")
 
 
 def _kept(parts: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
@@ -331,22 +370,19 @@ def _kept(parts: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame
             if found is None:
                 rows.append((raw, 0))
                 continue
-            cover = np.zeros(len(raw) + 1, np.int32)
-            for pairs in found:
-                start, end = np.frombuffer(pairs, "<i4").reshape(-1, 2).T
-                np.add.at(cover, start, 1)
-                np.add.at(cover, end, -1)
-            gone = np.cumsum(cover[:-1]) > 0
-            runs = int(np.count_nonzero(gone[1:] & ~gone[:-1])) + int(gone[0])
-            rows.append((np.frombuffer(raw, np.uint8)[~gone].tobytes(), runs))
+            pairs = np.minimum(np.frombuffer(found, np.int64).reshape(-1, 2), len(raw))
+            pairs = pairs[pairs[:, 0] < pairs[:, 1]]
+            edges = [0, *pairs.ravel().tolist(), len(raw)]
+            rows.append((b"".join(raw[a:b] for a, b in zip(edges[::2], edges[1::2])), len(pairs)))
         yield pd.DataFrame(rows, columns=["kept", "n_spans"])
 
 
 def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per document: key, n_bytes, n_spans and ``kept``, the bytes that remain.
 
-    Keys are integers and order the documents; rows that repeat a key must be
-    copies. A row without a key keeps its text, a NULL text counts as empty.
+    Keys are integers and order the documents. Rows that repeat a key should be
+    copies: what is found in one of them is removed at the same place in all. A
+    row without a key keeps its text, a NULL text counts as empty.
     """
     spans = repeated_spans(docs, key, text).withColumnRenamed("key", "_key")
     rows = docs.select(F.col(key), text_or_empty(text).alias("text")).join(spans, on=F.col(key) == F.col("_key"), how="left")
