@@ -223,19 +223,24 @@ def shared_ip_user_groups(spark: SparkSession, data_dir: str, as_of: AsOf = None
 
 
 # -- snapshots compared -------------------------------------------------------
-def _both_clean(spark, data_dir, as_of, materialize: bool = False):
-    """Clean rows of both snapshots.
+def _both_clean(spark: SparkSession, data_dir: str, as_of: AsOf, keyed_only: bool = False) -> tuple[DataFrame, DataFrame]:
+    """Clean rows of both snapshots, on request only those with a log_id."""
+    raw, mod = raw_logs(spark, data_dir), modified_logs(spark, data_dir)
+    return quality.clean_records(raw, as_of, keyed_only), quality.clean_records(mod, as_of, keyed_only)
 
-    With ``materialize`` each is computed once and checkpointed to the shared
-    checkpoint folder, for jobs that read their inputs several times (the
-    conflict check and both halves of an upsert); this also cuts lineage, so a
-    lost executor never recomputes the rules.
+
+def _both_stored(spark: SparkSession, data_dir: str, as_of: AsOf) -> tuple[DataFrame, DataFrame]:
+    """Clean rows of both snapshots, written to the shared folder once.
+
+    For jobs that read their inputs several times: each reading takes only the
+    columns it needs, and a lost executor never makes the rules run again.
     """
-    raw, mod = clean_records(spark, data_dir, as_of), clean_modified_records(spark, data_dir, as_of)
-    if materialize:
-        shared_dir(spark)
-        return raw.checkpoint(), mod.checkpoint()
-    return raw, mod
+    stored = []
+    for name, df in zip(("raw", "modified"), _both_clean(spark, data_dir, as_of)):
+        path = run_dir(spark, f"clean-{name}")
+        df.write.parquet(path)
+        stored.append(spark.read.schema(df.schema).parquet(path))
+    return stored[0], stored[1]
 
 
 def merge_counts(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
@@ -245,17 +250,17 @@ def merge_counts(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> Data
 
 def snapshot_diff(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
     """Each log_id of the two clean snapshots as added, removed, changed or unchanged."""
-    return merge.snapshot_diff(*_both_clean(spark, data_dir, as_of))
+    return merge.snapshot_diff(*_both_clean(spark, data_dir, as_of, keyed_only=True))
 
 
 def changed_columns(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
     """For log_ids in both clean snapshots, each changed column with old and new value."""
-    return merge.changed_columns(*_both_clean(spark, data_dir, as_of))
+    return merge.changed_columns(*_both_clean(spark, data_dir, as_of, keyed_only=True))
 
 
 def version_transitions(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
     """Log_ids per (old version, new version) between the two clean snapshots."""
-    return merge.version_transitions(*_both_clean(spark, data_dir, as_of))
+    return merge.version_transitions(*_both_clean(spark, data_dir, as_of, keyed_only=True))
 
 
 def cdc_stamp(spark: SparkSession, data_dir: str, flag: str = schema.FLAG_SOURCE, as_of: AsOf = None) -> DataFrame:
@@ -265,7 +270,7 @@ def cdc_stamp(spark: SparkSession, data_dir: str, flag: str = schema.FLAG_SOURCE
 
 def merge_upsert(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
     """Raw clean rows ('updated') upserted into modified clean rows ('inserted')."""
-    raw, mod = _both_clean(spark, data_dir, as_of, materialize=True)
+    raw, mod = _both_stored(spark, data_dir, as_of)
     target = merge.cdc_stamp(mod, schema.FLAG_TARGET, as_of)
     source = merge.cdc_stamp(raw, schema.FLAG_SOURCE, as_of)
     return merge.merge_upsert(target, source)
@@ -273,7 +278,7 @@ def merge_upsert(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> Data
 
 def merge_newer_wins(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
     """Modified clean rows ('updated') upserted into raw clean rows ('inserted')."""
-    raw, mod = _both_clean(spark, data_dir, as_of, materialize=True)
+    raw, mod = _both_stored(spark, data_dir, as_of)
     target = merge.cdc_stamp(raw, schema.FLAG_TARGET, as_of)
     source = merge.cdc_stamp(mod, schema.FLAG_SOURCE, as_of)
     return merge.merge_upsert(target, source)
@@ -345,7 +350,7 @@ def table_scan_latest(spark: SparkSession, data_dir: str, as_of: AsOf = None) ->
 
 def cdc_apply(spark: SparkSession, data_dir: str, as_of: AsOf = None, location: str | None = None) -> DataFrame:
     """Stamp both clean snapshots, write the modified one as the table, merge the raw one in."""
-    raw, mod = _both_clean(spark, data_dir, as_of, materialize=True)
+    raw, mod = _both_stored(spark, data_dir, as_of)
     return apply_cdc(spark, raw, mod, location or f"{run_dir(spark, 'cdc_apply')}/logs", as_of)
 
 
@@ -525,7 +530,7 @@ def log_history_job(
     as_of: AsOf = None,
 ) -> DataFrame:
     """Every version of each clean record in the two snapshots, with the time range in which it held."""
-    return history.log_history(*_both_clean(spark, data_dir, as_of), first_time, next_time)
+    return history.log_history(*_both_stored(spark, data_dir, as_of), first_time, next_time)
 
 
 def quality_gate_job(

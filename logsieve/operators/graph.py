@@ -18,14 +18,14 @@ from pyspark.sql import functions as F
 from logsieve.session import shared_dir
 
 
-def _spread_join(rows: DataFrame, groups: DataFrame, key: str, by: str, ways: int = 16) -> DataFrame:
+def _spread_join(rows: DataFrame, groups: DataFrame, key: str, by: str, ways: int = 16, how: str = "inner") -> DataFrame:
     """Join rows with the one line of their group, dealing a large group to ``ways`` tasks.
 
     The line of each group is repeated, and every row picks a repetition by a hash of ``by``.
     """
     left = rows.withColumn("_way", F.pmod(F.xxhash64(by), F.lit(ways)).cast("int"))
     right = groups.withColumn("_way", F.explode(F.sequence(F.lit(0), F.lit(ways - 1))))
-    return left.join(right, on=[key, "_way"]).drop("_way")
+    return left.join(right, on=[key, "_way"], how=how).drop("_way")
 
 
 def _edges(clean: DataFrame, node: str, via: str) -> DataFrame:
@@ -54,8 +54,10 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
             F.col("src").alias("node"), "label"
         )
         best = labels.union(offered).groupBy("node").agg(F.min("label").alias("label"))
-        parent = best.select(F.col("node").alias("label"), F.col("label").alias("grand"))
-        jumped = best.join(parent, on="label", how="left").select(
+        # Each label in use is looked up once; the members of a giant group are then dealt to many tasks.
+        used = best.where(F.col("label") != F.col("node")).select("label").distinct()
+        parent = best.select(F.col("node").alias("label"), F.col("label").alias("grand")).join(used, on="label")
+        jumped = _spread_join(best, parent, "label", "node", how="left").select(
             "node", F.least(F.col("label"), F.coalesce(F.col("grand"), F.col("label"))).alias("label")
         )
         jumped = jumped.checkpoint()

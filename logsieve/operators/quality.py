@@ -146,7 +146,7 @@ def clean_from_annotated(annotated: DataFrame) -> DataFrame:
     return parse_time_column(passed).distinct()
 
 
-def clean_records(df: DataFrame, as_of: datetime | str | None = None) -> DataFrame:
+def clean_records(df: DataFrame, as_of: datetime | str | None = None, keyed_only: bool = False) -> DataFrame:
     """Distinct rows failing none of the rules, with the event time parsed.
 
     Column order follows the input. Rows sharing a non-NULL key all fail the
@@ -154,13 +154,17 @@ def clean_records(df: DataFrame, as_of: datetime | str | None = None) -> DataFra
     NULL key collapse to one.
 
     The row rules filter first, so only rows that pass them are joined with
-    the repeated keys, and only those without a key are made distinct.
+    the repeated keys, and only those without a key are made distinct. With
+    ``keyed_only`` rows without a key are left out, which saves reading the
+    input once more for them.
     """
     key = "log_id"
     passed = annotate(df, as_of, rules=[r for r in LOG_RULES if not r.needs_key_counts])
     passed = passed.where(F.size(VIOLATIONS) == 0).drop(VIOLATIONS)
     keyed = _flag_repeated(passed.where(F.col(key).isNotNull()), key, "__repeated", within=df)
     keyed = parse_time_column(keyed.where(~F.col("__repeated")).drop("__repeated"))
+    if keyed_only:
+        return keyed
     return keyed.unionByName(parse_time_column(passed.where(F.col(key).isNull())).distinct())
 
 

@@ -1,8 +1,8 @@
 """Cleaning job for one log snapshot.
 
-The input is tagged once with the rules it fails and kept in memory for the
-job's few actions; clean rows, run counts and the published copy all come
-from that one tagged frame. The clean copy is written partitioned by region
+The input is tagged once with the rules it fails and stored in the shared
+folder for the job's few actions; clean rows, run counts and the published copy
+all come from that one tagged table, also after an executor is lost. The clean copy is written partitioned by region
 and clustered by user, and later steps read that stored copy rather than
 recomputing the rules.
 """
@@ -12,12 +12,11 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from logsieve.operators.layout import cluster_by_user
 from logsieve.operators.quality import annotate, clean_from_annotated, run_counts_from_annotated
-from logsieve.session import use_utc
+from logsieve.session import run_dir, use_utc
 from logsieve.sources.files import read_partitioned, write_partitioned
 
 
@@ -27,13 +26,7 @@ class CleanRun:
     counts: DataFrame
     clean_path: str
     counts_path: str
-    annotated: DataFrame | None = None
-
-    def release(self) -> None:
-        """Drop the kept tagged rows from memory and disk."""
-        if self.annotated is not None:
-            self.annotated.unpersist()
-            self.annotated = None
+    annotated: DataFrame
 
 
 def run_clean_job(
@@ -43,7 +36,6 @@ def run_clean_job(
     as_of: datetime | str | None = None,
     counts_path: str | None = None,
     partitions: int | None = None,
-    keep_annotated: bool = False,
 ) -> CleanRun:
     """Clean ``raw`` and publish it; returns the stored clean rows and run counts.
 
@@ -51,23 +43,18 @@ def run_clean_job(
     region (NULL included), each file sorted by user_id. The five run totals
     are written to ``counts_path`` (default: ``output_path`` + ``_counts``).
     The returned clean rows are read back from the written copy, in the
-    input's column order. With ``keep_annotated`` the rows tagged with their
-    failed rules stay persisted in the result (call ``release`` when done),
-    so later steps can use the rejected rows without evaluating the rules
-    again.
+    input's column order. The result also holds the rows tagged with their
+    failed rules, so later steps can use the rejected rows without evaluating
+    the rules again.
     """
     use_utc(spark)
     counts_path = counts_path or f"{output_path.rstrip('/')}_counts"
-    annotated = annotate(raw, as_of).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        clean = clean_from_annotated(annotated)
-        write_partitioned(cluster_by_user(clean, partitions), output_path)
-        run_counts_from_annotated(annotated).write.mode("overwrite").parquet(counts_path)
-    except BaseException:
-        annotated.unpersist()
-        raise
-    if not keep_annotated:
-        annotated.unpersist()
+    tagged, tagged_path = annotate(raw, as_of), run_dir(spark, "tagged")
+    tagged.write.parquet(tagged_path)
+    annotated = spark.read.schema(tagged.schema).parquet(tagged_path)
+    clean = clean_from_annotated(annotated)
+    write_partitioned(cluster_by_user(clean, partitions), output_path)
+    run_counts_from_annotated(annotated).write.mode("overwrite").parquet(counts_path)
     stored = read_partitioned(spark, output_path, clean.schema).select(*clean.columns)
     counts = spark.read.parquet(counts_path)
-    return CleanRun(stored, counts, output_path, counts_path, annotated if keep_annotated else None)
+    return CleanRun(stored, counts, output_path, counts_path, annotated)

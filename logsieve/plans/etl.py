@@ -94,14 +94,7 @@ def run_etl_job(
     paths = config.paths()
     done = on_step or (lambda _step: None)
 
-    raw_run = run_clean_job(spark, raw, paths["clean_raw"], as_of, keep_annotated=True)
-    try:
-        return _publish(spark, raw_run, modified, config, as_of, run_id, paths, done)
-    finally:
-        raw_run.release()
-
-
-def _publish(spark, raw_run, modified, config, as_of, run_id, paths, done) -> DataFrame:
+    raw_run = run_clean_job(spark, raw, paths["clean_raw"], as_of)
     clean_raw = raw_run.clean
     done("clean_raw")
     clean_mod = run_clean_job(spark, modified, paths["clean_modified"], as_of).clean

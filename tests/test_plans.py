@@ -1,5 +1,6 @@
 """Shape of the physical plans: one scan for all rules, no Python in batch jobs."""
 
+from logsieve import jobs
 from logsieve.operators.quality import annotate, clean_records
 from logsieve.operators.reports import report_suite
 from logsieve.sources.logs import read_logs
@@ -36,3 +37,9 @@ def test_null_keys_are_spread_in_the_key_count_join(spark, data_root):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
     join = [line for line in plan.split("\n") if "SortMergeJoin" in line][0]
     assert join.count("__spread") == 2, join
+
+
+def test_comparing_snapshots_reads_each_table_twice(spark, data_root):
+    """Once for the rows and once, the key alone, to count keys."""
+    plan = _plan(jobs.snapshot_diff(spark, f"{data_root}/sf0.001"))
+    assert plan.count("FileScan parquet") == 4 and plan.count("ReadSchema: struct<log_id:string>") == 2

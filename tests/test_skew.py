@@ -6,7 +6,7 @@ from datetime import datetime, timezone
 
 import pytest
 
-from logsieve.operators import merge, quality, reports
+from logsieve.operators import graph, merge, quality, reports
 from logsieve.operators.quality import parse_time_column
 from rows import frame, record
 
@@ -69,3 +69,16 @@ def test_upsert_into_target_with_hot_key(large_plan):
     assert len(rows) == 3000 + 1
     assert sum(1 for r in rows if r.log_id == "hot") == 1000
     assert [r.user_id for r in rows if r.log_id == "k1"] == ["new"]
+
+
+def test_a_giant_group_is_connected_and_dealt_to_many_tasks(large_plan):
+    """Two thirds of the nodes hang on node 0, the others form pairs; one chain is long."""
+    star = [(0, i) for i in range(1, 4000)]
+    pairs = [(i, i + 1) for i in range(10_000, 12_000, 2)]
+    chain = [(i, i + 1) for i in range(20_000, 20_040)]
+    links = star + pairs + chain
+    edges = large_plan.createDataFrame(links + [(b, a) for a, b in links], "src long, dst long")
+    nodes = edges.select(edges.src.alias("node")).distinct()
+    labels = {r["node"]: r["label"] for r in graph.connected_components(nodes, edges).collect()}
+    want = {b: a for a, b in star + pairs} | {a: a for a, _ in pairs} | {0: 0} | dict.fromkeys(range(20_000, 20_041), 20_000)
+    assert labels == want
