@@ -294,7 +294,8 @@ def labelled_findings(docs: DataFrame, key: str = "doc_id", text: str = "text",
     likely = docs.select(F.col(key), text_or_empty(text).alias("text")).where(F.col("text").rlike(r"[A-Za-z0-9+/_.=-]{15}[0-9]"))
     # Ids are chosen first, so that no task ever holds the texts of all.
     chosen = likely.select(key).orderBy(F.xxhash64(key), key).limit(limit).distinct()
-    found = likely.join(F.broadcast(chosen), on=key, how="left_semi").select("text").mapInPandas(label, "before string, value string, after string, label int")
+    texts = docs.select(F.col(key), text_or_empty(text).alias("text")).join(F.broadcast(chosen), on=key, how="left_semi")
+    found = texts.select("text").mapInPandas(label, "before string, value string, after string, label int")
     found = found.distinct().orderBy(F.xxhash64(*found.columns)).limit(MAX_FINDINGS - 2 * EXAMPLES * len(TOKEN_FORMATS))
     return [tuple(r) for r in found.collect()] + example_findings()
 
