@@ -603,3 +603,8 @@ def last_success_before_failure(spark: SparkSession, data_dir: str, as_of: AsOf
 def failure_rate_periods(spark: SparkSession, data_dir: str, limit: float = 1.36, as_of: AsOf = None) -> DataFrame:
     """Periods of steady failure rate per region and action."""
     return periods.failure_rate_periods(clean_records(spark, data_dir, as_of), limit)
+
+
+def frequent_action_paths(spark: SparkSession, data_dir: str, min_share: float = 0.05, as_of: AsOf = None) -> DataFrame:
+    """Series of two or three actions that many client sessions go through."""
+    return sessions.frequent_action_paths(clean_session_logs(spark, data_dir, as_of), min_share)

@@ -540,3 +540,16 @@ recs AS (
 good AS (SELECT * FROM flags WHERE NOT ({_ANY_FAILED.replace('duplicate_log_id', 'false')}))
 SELECT log_id, ts AS timestamp, user_id, action, status, ip_address, region, version, received_at FROM good
 QUALIFY log_id IS NULL OR row_number() OVER (PARTITION BY log_id ORDER BY received_at DESC, file_name DESC, line_no DESC, place DESC) = 1"""
+
+FREQUENT_ACTION_PATHS = f"""{_WITH_SESSIONS},
+r AS (SELECT session_id, action, timestamp, row_number() OVER () AS id FROM clean WHERE session_id IS NOT NULL),
+paths AS (
+  SELECT DISTINCT a.session_id, a.action AS action_1, b.action AS action_2, NULL::VARCHAR AS action_3
+  FROM r a JOIN r b ON a.session_id = b.session_id AND a.id <> b.id AND a.timestamp <= b.timestamp
+  UNION ALL
+  SELECT DISTINCT a.session_id, a.action, b.action, c.action
+  FROM r a JOIN r b ON a.session_id = b.session_id AND a.id <> b.id AND a.timestamp <= b.timestamp
+  JOIN r c ON c.session_id = b.session_id AND c.id NOT IN (a.id, b.id) AND b.timestamp <= c.timestamp
+)
+SELECT action_1, action_2, action_3, count(*) AS sessions, count(*) / (SELECT count(DISTINCT session_id) FROM r) AS share
+FROM paths GROUP BY ALL HAVING share >= 0.05"""

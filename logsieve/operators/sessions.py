@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -212,3 +212,52 @@ def last_success_before_failure(clean: DataFrame) -> DataFrame:
             (F.unix_seconds("timestamp") - F.unix_seconds("last.timestamp")).alias("seconds_since"),
         )
     )
+
+
+def frequent_action_paths(clean: DataFrame, min_share: float = 0.05) -> DataFrame:
+    """Series of two or three actions that at least ``min_share`` of all client sessions go through.
+
+    A session follows a path if it has a row of its own for each action, none
+    earlier than the one before; other rows may lie between. Only actions that
+    are frequent themselves can be part of one, which leaves few to combine.
+    Each session is summed up by when each action first and last occurs; for
+    paths of three, every moment of a middle action is set against that.
+    """
+    rows = clean.where(F.col("session_id").isNotNull()).select("session_id", "action", "timestamp")
+    spans = rows.groupBy("session_id", "action").agg(
+        F.min("timestamp").alias("first"), F.max("timestamp").alias("last"), F.count(F.lit(1)).alias("n")
+    )
+    total = spans.agg(F.count_distinct("session_id")).scalar()
+    often = spans.groupBy("action").agg(F.count(F.lit(1)).alias("held")).where(F.col("held") >= min_share * total)
+    spans = spans.join(often.select("action"), on="action", how="left_semi")
+    sessions = spans.groupBy("session_id").agg(F.collect_list(F.struct("action", "first", "last", "n")).alias("seen"))
+
+    def path(a: Column, b: Column, c: Column) -> Column:
+        return F.struct(a.alias("action_1"), b.alias("action_2"), c.cast("string").alias("action_3"))
+
+    follows = lambda a, b: F.when(a["action"] == b["action"], a["n"] >= 2).otherwise(a["first"] <= b["last"])
+    pairs = F.flatten(
+        F.transform("seen", lambda a: F.transform(F.filter("seen", lambda b: follows(a, b)), lambda b: path(a["action"], b["action"], F.lit(None))))
+    )
+    # Moments of the middle action, with the number of its rows up to then and from then on.
+    moments = rows.groupBy("session_id", "action", "timestamp").agg(F.count(F.lit(1)).alias("here"))
+    until = Window.partitionBy("session_id", "action").orderBy("timestamp").rowsBetween(Window.unboundedPreceding, 0)
+    moments = moments.withColumn("until", F.sum("here").over(until)).join(sessions, on="session_id")
+    # Rows of one second may stand in any order, so each side may count those of the middle row's second.
+    before = lambda a: F.when(a["action"] == F.col("action"), F.col("until") >= 2).otherwise(a["first"] <= F.col("timestamp"))
+    after = lambda c: F.when(c["action"] == F.col("action"), c["n"] - F.col("until") + F.col("here") >= 2).otherwise(c["last"] >= F.col("timestamp"))
+    both = lambda a, c: F.when(a["action"] != c["action"], True).when(a["action"] == F.col("action"), a["n"] >= 3).otherwise(a["n"] >= 2)
+    threes = F.flatten(
+        F.transform(
+            F.filter("seen", before),
+            lambda a: F.transform(F.filter(F.filter("seen", after), lambda c: both(a, c)), lambda c: path(a["action"], F.col("action"), c["action"])),
+        )
+    )
+    moments = moments.join(often.select("action"), on="action", how="left_semi")
+    followed = sessions.select("session_id", F.inline(pairs)).unionByName(moments.select("session_id", F.inline(threes))).distinct()
+    return (
+        followed.groupBy("action_1", "action_2", "action_3")
+        .agg(F.count(F.lit(1)).alias("sessions"))
+        .select("action_1", "action_2", "action_3", "sessions", (F.col("sessions") / total).alias("share"))
+        .where(F.col("share") >= min_share)
+    )

@@ -70,6 +70,7 @@ CASES = {
     "quality_gate_job": (jobs.quality_gate_job, sql.QUALITY_GATE),
     "daily_load_job": (jobs.daily_load_job, sql.DAILY_LOAD),
     "log_summary_history": (jobs.log_summary_history, sql.LOG_SUMMARY_HISTORY),
+    "frequent_action_paths": (jobs.frequent_action_paths, sql.FREQUENT_ACTION_PATHS),
     "repair_job": (jobs.repair_job, sql.REPAIR),
     "log_archive_job": (jobs.log_archive_job, sql.CLEAN_RECORDS),
     "overlapping_sessions": (jobs.overlapping_sessions, sql.OVERLAPPING_SESSIONS),
@@ -81,7 +82,7 @@ for _rule, _sql in sql.RULE_FAILURES.items():
 
 ODD_SUBSET = ["clean_records", "bad_records", "dq_run_counts", "merge_upsert", "read_json_logs", "json_quarantine", "log_history_job",
               "session_report", "session_funnel", "failed_login_bursts", "new_device_alerts", "quality_gate_job",
-              "daily_load_job", "log_summary_history", "repair_job", "overlapping_sessions", "last_success_before_failure"]
+              "daily_load_job", "log_summary_history", "repair_job", "overlapping_sessions", "last_success_before_failure", "frequent_action_paths"]
 
 
 def _check(spark, data, name):
