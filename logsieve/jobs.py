@@ -14,20 +14,22 @@ from __future__ import annotations
 
 import secrets
 import uuid
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logsieve import schema
-from logsieve.operators import graph, history, layout, merge, periods, quality, reports, sessions, sharing, sketches
+from logsieve.operators import breakdowns, graph, history, layout, merge, periods, profiles, quality, reports, sessions, sharing, sketches
 from logsieve.operators.active_users import DailyUsers
 from logsieve.operators.quality import annotate, bad_records as _bad_records
 from logsieve.operators.rules import RULES_BY_NAME
 from logsieve.plans.archive import write_archive
+from logsieve.plans.backfill import PublishedLogs
 from logsieve.plans.cdc import apply_cdc
 from logsieve.plans.clean_job import run_clean_job
 from logsieve.plans.daily_load import DailyLogTable
+from logsieve.plans.erasure import erase_users, erasure_limits
 from logsieve.plans.etl import EtlConfig, run_etl_job
 from logsieve.plans.quality_gate import publish_if_good
 from logsieve.plans.repair import run_repair
@@ -608,3 +610,67 @@ def failure_rate_periods(spark: SparkSession, data_dir: str, limit: float = 1.36
 def frequent_action_paths(spark: SparkSession, data_dir: str, min_share: float = 0.05, as_of: AsOf = None) -> DataFrame:
     """Series of two or three actions that many client sessions go through."""
     return sessions.frequent_action_paths(clean_session_logs(spark, data_dir, as_of), min_share)
+
+
+# -- breakdowns -----------------------------------------------------------------
+def failure_breakdown(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Events and failures by region, version and action in every combination, with subtotals."""
+    return breakdowns.failure_breakdown(clean_records(spark, data_dir, as_of))
+
+
+def network_failures(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Addresses, users, events and failures per network."""
+    return breakdowns.network_failures(clean_records(spark, data_dir, as_of))
+
+
+def arrival_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which share of each day's landed records had arrived after how many days."""
+    lines = landed.first_delivery(landed_lines(spark, data_dir))
+    return breakdowns.arrival_completeness(landed.parse_landed_lines(lines))
+
+
+def user_profiles(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Per user: since when and how often they are active, and what they mostly do, where and on which version."""
+    return profiles.user_profiles(clean_records(spark, data_dir, as_of))
+
+
+# -- corrections of published tables ----------------------------------------------
+def renamed_merge_job(spark: SparkSession, data_dir: str, location: str | None = None, as_of: AsOf = None) -> DataFrame:
+    """The later snapshot merged into the earlier one, renamed records recognised; returns the table at ``location``."""
+    old, new = _both_stored(spark, data_dir, as_of)
+    table = SnapshotTable(spark, location or f"{run_dir(spark, 'renamed_merge')}/logs")
+    table.overwrite(merge.merge_renamed(old, new), evolve=True)
+    return table.read()
+
+
+def backfill_job(
+    spark: SparkSession,
+    data_dir: str,
+    from_date: date = date(2024, 4, 1),
+    to_date: date = date(2024, 4, 30),
+    location: str | None = None,
+    as_of: AsOf = None,
+) -> DataFrame:
+    """Replace a range of days of the published logs and their report by those of the later snapshot.
+
+    The logs at ``location`` are first published from the raw snapshot if
+    there are none. Returns the whole table.
+    """
+    published = PublishedLogs(spark, location or f"{run_dir(spark, 'backfill')}/published")
+    if not published.logs.exists():
+        published.publish(clean_records(spark, data_dir, as_of))
+    published.publish(clean_modified_records(spark, data_dir, as_of), from_date, to_date)
+    return published.logs.read()
+
+
+def erase_users_job(spark: SparkSession, data_dir: str, as_of: AsOf = None, store: TableStore | None = None) -> DataFrame:
+    """Publish the raw, clean and rejected rows, then erase users who deleted their account from all three.
+
+    Returns the raw rows that are left.
+    """
+    store = store or _store(spark, "erase_users")
+    store.replace("raw_logs", raw_logs(spark, data_dir))
+    clean = clean_logs_load(spark, data_dir, as_of, store)
+    dirty_logs_load(spark, data_dir, as_of, store)
+    erase_users(store, ["clean_logs", "dirty_logs", "raw_logs"], erasure_limits(clean), as_of)
+    return store.read("raw_logs")

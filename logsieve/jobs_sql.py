@@ -553,3 +553,64 @@ paths AS (
 )
 SELECT action_1, action_2, action_3, count(*) AS sessions, count(*) / (SELECT count(DISTINCT session_id) FROM r) AS share
 FROM paths GROUP BY ALL HAVING share >= 0.05"""
+
+_LEVELS = [[c for i, c in enumerate(("region", "version", "action")) if n >> i & 1] for n in range(8)]
+FAILURE_BREAKDOWN = f"{_WITH_CLEAN}\n" + "\nUNION ALL\n".join(
+    f"SELECT '{','.join(level) or 'all'}' AS level, "
+    + ", ".join(c if c in level else f"NULL::VARCHAR AS {c}" for c in ("region", "version", "action"))
+    + ", count(*) AS events, count_if(status = 'failed') AS failed, count_if(status = 'failed') / count(*) AS failure_rate,"
+    " coalesce(count_if(status = 'failed') / nullif((SELECT count_if(status = 'failed') FROM clean), 0), 0) AS failure_share FROM clean"
+    + (f" GROUP BY {', '.join(level)}" if level else " HAVING count(*) > 0")
+    for level in _LEVELS
+)
+
+ARRIVAL_COMPLETENESS = f"""WITH {_UNIQUE_RECORDS},
+timed AS (SELECT received_at, {_PARSE} AS ts FROM recs),
+arrived AS (
+  SELECT CAST(ts AS DATE) AS date, CAST(date_diff('day', CAST(ts AS DATE), CAST(received_at AS DATE)) AS INT) AS days_later,
+    count(*) AS arrived
+  FROM timed WHERE ts <= received_at GROUP BY ALL
+)
+SELECT a.*, CAST(sum(b.arrived) FILTER (b.days_later <= a.days_later) AS BIGINT) AS arrived_so_far,
+  sum(b.arrived) FILTER (b.days_later <= a.days_later) / sum(b.arrived) AS share
+FROM arrived a JOIN arrived b USING (date) GROUP BY ALL"""
+
+USER_PROFILES = f"""{_WITH_CLEAN},
+actions AS (SELECT user_id, action, count(*) AS n FROM clean GROUP BY ALL),
+regions AS (SELECT user_id, region, count(*) AS n FROM clean WHERE region IS NOT NULL GROUP BY ALL)
+SELECT user_id, min(timestamp) AS first_seen, max(timestamp) AS last_seen, count(DISTINCT CAST(timestamp AS DATE)) AS active_days,
+  count(*) AS events, count_if(status = 'failed') AS failed,
+  (SELECT a.action FROM actions a WHERE a.user_id = c.user_id ORDER BY n DESC, action LIMIT 1) AS top_action,
+  (SELECT r.region FROM regions r WHERE r.user_id = c.user_id ORDER BY n DESC, region LIMIT 1) AS main_region,
+  (SELECT v.version FROM clean v WHERE v.user_id = c.user_id AND v.version IS NOT NULL ORDER BY timestamp DESC, version LIMIT 1)
+    AS last_version
+FROM clean c GROUP BY user_id"""
+
+RENAMED_MERGE = f"""{_WITH_BOTH},
+alone AS (
+  SELECT *, 'old' AS side FROM raw WHERE log_id NOT IN (SELECT log_id FROM modified WHERE log_id IS NOT NULL)
+  UNION ALL
+  SELECT *, 'new' FROM modified WHERE log_id NOT IN (SELECT log_id FROM raw WHERE log_id IS NOT NULL)
+),
+renamed AS (
+  SELECT o.log_id AS old_log_id, n.log_id FROM alone o JOIN alone n USING (timestamp, user_id, action, ip_address)
+  WHERE o.side = 'old' AND n.side = 'new' AND (
+    SELECT count(*) FROM alone x
+    WHERE x.timestamp = o.timestamp AND x.user_id = o.user_id AND x.action = o.action AND x.ip_address = o.ip_address) = 2
+)
+SELECT m.*, r.old_log_id FROM modified m LEFT JOIN renamed r ON m.log_id = r.log_id
+UNION ALL
+SELECT *, NULL FROM raw WHERE log_id IS NULL
+  OR log_id NOT IN (SELECT log_id FROM modified WHERE log_id IS NOT NULL UNION ALL SELECT old_log_id FROM renamed)"""
+
+BACKFILL = f"""{_WITH_BOTH}
+SELECT * FROM raw WHERE CAST(timestamp AS DATE) NOT BETWEEN '2024-04-01' AND '2024-04-30'
+UNION ALL
+SELECT * FROM modified WHERE CAST(timestamp AS DATE) BETWEEN '2024-04-01' AND '2024-04-30'"""
+
+ERASE_USERS = f"""{_WITH_CLEAN},
+limits AS (
+  SELECT user_id, max(timestamp) AS until FROM clean WHERE action = 'delete_account' AND status = 'success' GROUP BY user_id
+)
+SELECT {', '.join('f.' + c for c in _COLS.split(', '))} FROM clean_flags f LEFT JOIN limits l ON l.user_id = f.user_id
+WHERE l.user_id IS NULL OR coalesce(f.ts > l.until AND f.ts <= {_AS_OF}, false)"""

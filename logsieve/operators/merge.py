@@ -180,3 +180,33 @@ def version_transitions(raw: DataFrame, modified: DataFrame, key: str = "log_id"
         .groupBy("old_version", "new_version")
         .agg(F.count(F.lit(1)).alias("keys"))
     )
+
+
+#: What a renamed record keeps.
+EVENT = ("timestamp", "user_id", "action", "ip_address")
+
+
+def merge_renamed(old: DataFrame, new: DataFrame, key: str = "log_id", event: tuple[str, ...] = EVENT) -> DataFrame:
+    """``new`` merged into ``old``; records whose key was renamed are recognised by their event.
+
+    Rows that share a key are one record. Of the rows whose key only one side
+    has, an old and a new one are the same record if they agree in the columns
+    ``event`` and no third row does. A record keeps its newer row, and
+    ``old_<key>`` holds the key it had before. Rows without a key match
+    nothing and all stay. Keys must be unique within each side.
+    """
+    had, has = (df.where(F.col(key).isNotNull()).select(key) for df in (old, new))
+    gone, came = old.join(has, on=key, how="left_anti"), new.join(had, on=key, how="left_anti")
+    before = f"old_{key}"
+    alone = gone.where(F.col(key).isNotNull()).select(*event, F.col(key).alias(before), F.lit(None).cast("string").alias(key))
+    alone = alone.unionByName(came.where(F.col(key).isNotNull()).select(*event, F.lit(None).cast("string").alias(before), key))
+    renamed = (
+        alone.groupBy(*event)
+        .agg(F.count(before).alias("olds"), F.count(key).alias("news"), F.max(before).alias(before), F.max(key).alias(key))
+        .where((F.col("olds") == 1) & (F.col("news") == 1))
+        .select(before, key)
+    )
+    keyless = old.where(F.col(key).isNull()).unionByName(new.where(F.col(key).isNull()))
+    kept = gone.where(F.col(key).isNotNull()).join(renamed.select(F.col(before).alias(key)), on=key, how="left_anti")
+    newer = new.where(F.col(key).isNotNull()).join(renamed, on=key, how="left").select(*old.columns, before)
+    return newer.unionByName(kept.unionByName(keyless).withColumn(before, F.lit(None).cast("string")))

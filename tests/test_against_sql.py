@@ -75,6 +75,12 @@ CASES = {
     "log_archive_job": (jobs.log_archive_job, sql.CLEAN_RECORDS),
     "overlapping_sessions": (jobs.overlapping_sessions, sql.OVERLAPPING_SESSIONS),
     "last_success_before_failure": (jobs.last_success_before_failure, sql.LAST_SUCCESS_BEFORE_FAILURE),
+    "failure_breakdown": (jobs.failure_breakdown, sql.FAILURE_BREAKDOWN),
+    "arrival_completeness": (jobs.arrival_completeness, sql.ARRIVAL_COMPLETENESS),
+    "user_profiles": (jobs.user_profiles, sql.USER_PROFILES),
+    "renamed_merge_job": (jobs.renamed_merge_job, sql.RENAMED_MERGE),
+    "backfill_job": (jobs.backfill_job, sql.BACKFILL),
+    "erase_users_job": (jobs.erase_users_job, sql.ERASE_USERS),
 }
 for _rule, _sql in sql.RULE_FAILURES.items():
     CASES[f"dq_{_rule}"] = (getattr(jobs, f"dq_{_rule}"), _sql)
@@ -82,7 +88,8 @@ for _rule, _sql in sql.RULE_FAILURES.items():
 
 ODD_SUBSET = ["clean_records", "bad_records", "dq_run_counts", "merge_upsert", "read_json_logs", "json_quarantine", "log_history_job",
               "session_report", "session_funnel", "failed_login_bursts", "new_device_alerts", "quality_gate_job",
-              "daily_load_job", "log_summary_history", "repair_job", "overlapping_sessions", "last_success_before_failure", "frequent_action_paths"]
+              "daily_load_job", "log_summary_history", "repair_job", "overlapping_sessions", "last_success_before_failure", "frequent_action_paths",
+              "failure_breakdown", "arrival_completeness", "user_profiles", "renamed_merge_job", "backfill_job", "erase_users_job"]
 
 
 def _check(spark, data, name):
