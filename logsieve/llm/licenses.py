@@ -8,6 +8,9 @@ least ``CONTAINMENT`` of the template's distinct words. These are ordered by
 their frequency in the corpus, rarest first; a matching run must contain one of
 the first few (prefix filter), so only the surroundings of such words are
 looked at. Where matches overlap, the one with most words in common counts.
+
+Whole licence texts are found by the same kind of join over blocks of words, see
+``match_texts``.
 """
 
 from __future__ import annotations
@@ -18,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logsieve.llm.common import spread_join, stored, text_or_empty
+from logsieve.llm.licence_texts import TEXTS
 
 #: Phrases whose places are counted, and their labels.
 PHRASES = (("mit license", "mit"), ("apache license", "apache"), ("general public license", "gpl"))
@@ -68,12 +72,16 @@ def word_order(texts: DataFrame) -> dict[str, int]:
 
     ``texts`` has a ``_words`` column. The result is as small as the templates.
     """
-    universe = sorted({w for notice, _ in TEMPLATES for w in _template_words(notice)})
+    universe = sorted({w for notice, _ in (*TEMPLATES, *TEXTS) for w in _template_words(notice)})
     common = F.array_intersect(F.array(*map(F.lit, universe)), "_words")
     found = texts.select(F.explode(common).alias("word")).groupBy("word").count().collect()
     return dict.fromkeys(universe, 0) | {r["word"]: r["count"] for r in found}
 
 
+#: Words of the longest stretch that is compared with whole licence texts, room for insertions included.
+STRETCH = max(_run_length(text) for text, _ in TEXTS)
+
+
 def match_templates(texts: DataFrame, order: dict[str, int], key: str) -> DataFrame:
     """(key, label, containment) of the notices in each text.
 
@@ -149,6 +157,53 @@ def match_templates(texts: DataFrame, order: dict[str, int], key: str) -> DataFr
     return gathered.select(key, F.explode(kept).alias("x")).select(key, "x.label", "x.containment")
 
 
+def _needed(tokens: list[str]) -> int:
+    return math.ceil(CONTAINMENT * len(tokens))
+
+
+def match_texts(texts: DataFrame, order: dict[str, int], key: str) -> DataFrame:
+    """(key, label, containment) of the licence texts that each text contains.
+
+    Every stretch of ``STRETCH`` words lies whole in one of the blocks that a
+    text is cut into. A licence text is contained if one block has at least
+    ``CONTAINMENT`` of its distinct words. This is an exact set-similarity join
+    over the words of the licence texts, rarest in the corpus first:
+
+    * length filter: a block with fewer such words than are needed is left out;
+    * prefix filter: a match shares one of the first few words of both sides;
+    * positional filter: where these words stand tells how many more can be
+      shared, which must be enough.
+    """
+    ranked = sorted({w for notice, _ in TEXTS for w in _template_words(notice)}, key=lambda w: (order[w], w))
+    place = {w: i for i, w in enumerate(ranked)}
+    rows, least = [], len(ranked)
+    for notice, label in TEXTS:
+        tokens = sorted(_template_words(notice), key=place.get)
+        need = _needed(tokens)
+        least = min(least, need)
+        rows += [(word, label, tokens, need) for word in tokens[: len(tokens) - need + 1]]
+    licences = texts.sparkSession.createDataFrame(rows, "word string, label string, tokens array<string>, need int")
+    known = F.array(*map(F.lit, ranked))
+    # The intersection keeps the order of its first argument.
+    common = lambda run: F.array_intersect(known, run)
+    clean = texts.where(F.size(common(F.col("_words"))) >= least).select(key, F.filter("_words", lambda w: w != "").alias("_run"))
+    starts = F.sequence(F.lit(0), F.greatest(F.size("_run") - STRETCH - 1, F.lit(0)), F.lit(STRETCH))
+    blocks = (
+        clean.select(key, F.explode(F.transform(starts, lambda i: common(F.slice("_run", i + 1, F.lit(2 * STRETCH))))).alias("block"))
+        .where(F.size("block") >= least)
+        .select(key, "block", F.posexplode(F.slice("block", F.lit(1), F.size("block") - least + 1)).alias("at", "word"))
+    )
+    shared = F.array_intersect("block", "tokens")
+    return (
+        blocks.join(F.broadcast(licences), on="word")
+        .where(F.size("block") - F.col("at") >= F.col("need"))
+        .withColumn("shared", shared)
+        # Of several words in both prefixes the first stands for the pair.
+        .where((F.size("shared") >= F.col("need")) & (F.get("shared", F.lit(0)) == F.col("word")))
+        .select(key, "label", (F.size("shared") / F.size("tokens")).alias("containment"))
+    )
+
+
 def _places(phrase: list[str]) -> Column:
     """Indexes in ``_clean`` at which the words of a phrase stand in a row."""
 
@@ -164,12 +219,13 @@ def _places(phrase: list[str]) -> Column:
 def scan(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per document with its phrase places, labels and best containment.
 
-    A NULL text counts as empty. Rows that share a key share the template
-    labels of all of them. ``score`` is the best containment of a template,
-    0 without a match.
+    A NULL text counts as empty. Keys may be missing or repeated: each row is
+    judged by its own text. ``score`` is the best containment of a template or
+    licence text, 0 without a match.
     """
     source = docs.select(F.col(key), text_or_empty(text).alias("text"))
-    tokens = source.withColumn("_words", words(F.col("text")))
+    row = F.concat_ws(":", F.col(key).cast("string"), F.hex(F.xxhash64("text")))
+    tokens = source.withColumn("_words", words(F.col("text"))).withColumn("_row", row)
     order = word_order(tokens)
     hits = [_places(phrase.split()) for phrase, _ in PHRASES]
     no_places = F.array().cast("array<int>")
@@ -181,6 +237,7 @@ def scan(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
         .withColumn("_places", F.flatten("_hits"))
         .select(
             key,
+            "_row",
             "n_words",
             F.size("_places").cast("long").alias("n_base"),
             F.array_min("_places").cast("long").alias("first_word"),
@@ -191,14 +248,15 @@ def scan(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
         )
     )
     needed = sorted({w for notice, _ in TEMPLATES for w in _prefix(notice, order)})
-    likely = tokens.where(F.arrays_overlap("_words", F.array(*map(F.lit, needed)))).select(key, "_words")
+    likely = tokens.where(F.arrays_overlap("_words", F.array(*map(F.lit, needed)))).select("_row", "_words")
     labels = (
-        match_templates(likely, order, key)
-        .groupBy(key)
+        match_templates(likely, order, "_row")
+        .unionByName(match_texts(tokens.select("_row", "_words"), order, "_row"))
+        .groupBy("_row")
         .agg(F.collect_set("label").alias("_more"), F.max("containment").alias("_score"))
     )
     both = F.array_sort(F.array_union("_base", F.coalesce("_more", F.array().cast("array<string>"))))
-    return spread_join(stored(based, "licence-phrases"), labels, key, by="n_words", ways=4).select(
+    return spread_join(stored(based, "licence-phrases"), labels, "_row", by="n_words", ways=4).select(
         key,
         "n_words",
         "n_base",
