@@ -13,9 +13,9 @@ arrives becomes bad once its log_id arrives again, so the clean output is a
 *signed changelog*: ``sign = +1`` adds a clean record, ``sign = -1`` retracts
 one. Summing signs per record gives the current clean set, and running counts
 (per day and action, or totals) are sums of signs, so they are exact at any
-point without rewriting earlier output. The per-key state is a counter and
-the first record, kept by ``applyInPandasWithState``; rows of one key are
-only counted, never collected, so a hot key costs one counter.
+point without rewriting earlier output. The state is a streaming aggregation of
+four values and the first record per key; rows of one key are only counted,
+never collected, so a hot key costs one line of state.
 
 All sinks are Spark's file sink or idempotent per-batch writes, and every
 query keeps its progress in a checkpoint folder: a stopped query restarts
@@ -24,20 +24,20 @@ after its last committed batch, with each line in the sink exactly once.
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from logsieve import schema
 from logsieve.functions.columns import event_time, utc_date
 from logsieve.operators.quality import VIOLATIONS, annotate
 from logsieve.operators.rules import LOG_RULES
 from logsieve.sources.landed import parse_landed_lines, quarantine_lines
-from logsieve.sources.snapshots import SnapshotTable
+from logsieve.sources.snapshots import SnapshotTable, _fs, path_exists
 
 LANDED_SCHEMA = T.StructType(
     [
@@ -53,11 +53,6 @@ GROUP_KEY = "record_key"
 CHANGELOG_SCHEMA = T.StructType(
     [T.StructField(SIGN, T.IntegerType())] + [T.StructField(c, T.StringType()) for c in schema.LOG_COLUMNS]
 )
-_STATE_SCHEMA = T.StructType(
-    [T.StructField("rows", T.LongType()), T.StructField("emitted", T.BooleanType())]
-    + [T.StructField(c, T.StringType()) for c in schema.LOG_COLUMNS]
-    + [T.StructField("passes", T.BooleanType())]
-)
 
 
 def read_landing(spark: SparkSession, landing_dir: str, files_per_trigger: int | None = None) -> DataFrame:
@@ -89,54 +84,64 @@ def _record_key() -> F.Column:
     )
 
 
-def _key_tracker(columns: tuple[str, ...]):
-    """State function for one record key: count records, remember the first,
-    emit +1/-1 when the key's clean status changes.
-
-    Built as a closure over plain values so Spark ships it to Python workers
-    by value; workers need pandas, not this package.
-    """
-
-    def track(key, batches, state):
-        if state.exists:
-            rows, emitted, *first, passes = state.get
-        else:
-            rows, emitted, first, passes = 0, False, None, False
-        for pdf in batches:
-            if len(pdf) == 0:
-                continue
-            if first is None:
-                head = pdf.iloc[0]
-                first = [None if pd.isna(head[c]) else head[c] for c in columns]
-                passes = bool(head["passes"])
-            rows += len(pdf)
-        by_content = str(key[0]).startswith("r:")
-        clean_now = bool(passes and (by_content or rows == 1))
-        state.update((int(rows), clean_now, *first, bool(passes)))
-        if clean_now != emitted:
-            out = {"sign": [1 if clean_now else -1]}
-            out.update({c: [v] for c, v in zip(columns, first)})
-            yield pd.DataFrame(out)
-
-    return track
-
-
 def clean_changelog(records: DataFrame, as_of=None) -> DataFrame:
-    """Signed changelog of clean records from a stream of parsed records."""
+    """Signed changelog of clean records from a stream of parsed records, for output mode ``update``.
+
+    A record with a log_id is added when it comes alone and taken back in the
+    batch that brings the second one. That this is the second, and not a later
+    one, shows in the sum of arrival times: with one earlier row at ``first``
+    and all others at ``now`` it is ``first + (rows - 1) * now``, and less in
+    every other case. Arrival is the time of the micro-batch, which Spark keeps
+    with the batch, so a repeated batch gives the same changes. The clock must
+    not run backwards between batches.
+    """
     row_rules = [r for r in LOG_RULES if not r.needs_key_counts]
     judged = annotate(records.select(*schema.LOG_COLUMNS), as_of, rules=row_rules)
+    arrival = F.unix_millis(F.current_timestamp())
     keyed = judged.select(
         _record_key().alias(GROUP_KEY),
-        *schema.LOG_COLUMNS,
-        (F.size(VIOLATIONS) == 0).alias("passes"),
+        F.struct(*schema.LOG_COLUMNS, (F.size(VIOLATIONS) == 0).alias("passes")).alias("record"),
+        arrival.alias("arrival"),
     )
-    return keyed.groupBy(GROUP_KEY).applyInPandasWithState(
-        _key_tracker(tuple(schema.LOG_COLUMNS)),
-        outputStructType=CHANGELOG_SCHEMA,
-        stateStructType=_STATE_SCHEMA,
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
+    state = keyed.groupBy(GROUP_KEY).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.min("arrival").alias("first"),
+        F.max("arrival").alias("now"),
+        F.sum(F.col("arrival").cast("decimal(38,0)")).alias("sum"),
+        F.min_by("record", "arrival").alias("record"),
     )
+    new = F.col("first") == F.col("now")
+    whole = lambda c: F.col(c).cast("decimal(18,0)")
+    second = ~new & (F.col("sum") == whole("first") + (whole("rows") - 1) * whole("now"))
+    by_content = F.col("record.log_id").isNull()
+    sign = F.when(new & (by_content | (F.col("rows") == 1)), 1).when(second & ~by_content, -1)
+    changes = state.where(F.col("record.passes") & sign.isNotNull())
+    return changes.select(sign.cast("int").alias(SIGN), *[F.col(f"record.{c}").alias(c) for c in schema.LOG_COLUMNS])
+
+
+def _batch_folders(path: str) -> Callable[[DataFrame, int], None]:
+    """Writes each batch to a folder of its own, which appears when it is complete."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        target = f"{path}/batch={batch_id}"
+        if path_exists(spark, target):
+            return
+        aside = f"{path}_unfinished/{batch_id}-{uuid.uuid4().hex}"
+        batch.write.parquet(aside)
+        fs, folder = _fs(spark, aside)
+        fs.mkdirs(_fs(spark, path)[1])
+        if not fs.rename(folder, _fs(spark, target)[1]):
+            raise OSError(f"can't move {aside} to {target}")
+
+    return write
+
+
+def read_changelog(spark: SparkSession, paths: StreamPaths) -> DataFrame:
+    """All changes so far; none before the first batch."""
+    if not path_exists(spark, paths.changelog):
+        return spark.createDataFrame([], CHANGELOG_SCHEMA)
+    return spark.read.schema(CHANGELOG_SCHEMA).parquet(f"{paths.changelog}/*")
 
 
 @dataclass
@@ -184,7 +189,14 @@ def start_clean_stream(
 ):
     """Start the clean-record changelog query; returns the StreamingQuery."""
     records = parse_landed_lines(unique_lines(lines))
-    return _start(clean_changelog(records, as_of), paths.changelog, paths.checkpoint("clean"), available_now)
+    writer = (
+        clean_changelog(records, as_of)
+        .writeStream.outputMode("update")
+        .option("checkpointLocation", paths.checkpoint("clean"))
+        .foreachBatch(_batch_folders(paths.changelog))
+    )
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
+    return writer.start()
 
 
 def start_quarantine_stream(lines: DataFrame, paths: StreamPaths, available_now: bool = True):
@@ -234,7 +246,7 @@ def start_running_counts(
     signs, maintained by streaming aggregations; after each batch the full
     current result is written as a new snapshot of a small table.
     """
-    changes = spark.readStream.schema(CHANGELOG_SCHEMA).parquet(paths.changelog)
+    changes = spark.readStream.schema(CHANGELOG_SCHEMA).parquet(f"{paths.changelog}/*")
     daily = changes.groupBy(utc_date(event_time(F.col("timestamp"))).alias("date"), "action").agg(
         F.sum(SIGN).cast("long").alias("action_count")
     )
@@ -258,8 +270,7 @@ def start_running_counts(
 
 def current_clean(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     """The clean records now: changelog signs summed per record, time parsed."""
-    changes = spark.read.schema(CHANGELOG_SCHEMA).parquet(paths.changelog)
-    live = changes.groupBy(*schema.LOG_COLUMNS).agg(F.sum(SIGN).alias("_n")).where(F.col("_n") > 0)
+    live = read_changelog(spark, paths).groupBy(*schema.LOG_COLUMNS).agg(F.sum(SIGN).alias("_n")).where(F.col("_n") > 0)
     return live.select(
         *[event_time(F.col(c)).alias(c) if c == "timestamp" else F.col(c) for c in schema.LOG_COLUMNS]
     ).distinct()

@@ -100,3 +100,28 @@ def test_late_records(spark, tmp_dir):
     cs.start_late_rows_stream(cs.read_landing(spark, f"{landing}/*"), paths).awaitTermination()
     late = spark.read.parquet(paths.late_rows).collect()
     assert [(r.log_id, r.lateness_seconds) for r in late] == [("d", 10 * 86400 + 2 * 3600 + 300)]
+
+
+def test_late_files_and_repeated_keys_give_the_batch_result(spark, tmp_dir):
+    """Files arrive out of order, one hours late; keys come back in later batches in every combination."""
+    landing = f"{tmp_dir}/landing"
+    batches = [
+        ["once", "twice", "thrice", "pair", "pair", None, "bad"],
+        ["twice", "thrice", "pair", None, "later"],
+        ["thrice", "pair", "late", "later", "later"],
+    ]
+    for i, keys in enumerate(batches):
+        arrival = T0 - timedelta(hours=9 * i)
+        rows = [(f"f{i}", n, arrival, _rec(k, status="?" if k == "bad" else "success")) for n, k in enumerate(keys)]
+        df = spark.createDataFrame(rows, "file_name string, line_no long, received_at timestamp, body string")
+        df.coalesce(1).write.parquet(f"{landing}/part-{i:04d}")
+    paths = cs.StreamPaths(f"{tmp_dir}/out")
+    assert cs.current_clean(spark, paths).count() == 0
+    cs.start_clean_stream(cs.read_landing(spark, f"{landing}/*", files_per_trigger=1), paths).awaitTermination()
+    assert _rows(cs.current_clean(spark, paths)) == _rows(_expected(spark, landing))
+    signs = {}
+    for r in cs.read_changelog(spark, paths).collect():
+        signs.setdefault(r.log_id, []).append(r.sign)
+    assert {k: sorted(v) for k, v in signs.items()} == {
+        "once": [1], "twice": [-1, 1], "thrice": [-1, 1], None: [1], "later": [-1, 1], "late": [1],
+    }
