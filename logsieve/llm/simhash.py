@@ -168,21 +168,19 @@ def near_duplicates(
 
     ``component_id`` is the smallest key reachable through links of at most
     ``radius`` differing bits. A NULL text counts as empty; texts without
-    words share fingerprint 0 and are linked like any others.
+    words share fingerprint 0 and are linked like any others. Rows without a
+    key link their neighbours too; a group of such rows alone has no
+    ``component_id``. Rows that repeat a key each follow their own text.
     """
     prints = stored(docs.select(F.col(key), fingerprint(text_or_empty(text), shingle).alias("fingerprint")), "simhash")
     classes = stored(prints.groupBy("fingerprint").agg(F.min(key).alias("first")), "simhash-classes")
-    links = link_fingerprints(classes, radius)
-    named = (
-        links.join(classes.select(F.col("fingerprint").alias("src"), F.col("first").alias("a")), on="src")
-        .join(classes.select(F.col("fingerprint").alias("dst"), F.col("first").alias("b")), on="dst")
-        .select("a", "b")
-    )
-    edges = named.select(F.explode(F.array(F.struct(F.col("a").alias("src"), F.col("b").alias("dst")),
-                                           F.struct(F.col("b").alias("src"), F.col("a").alias("dst")))).alias("e"))
-    edges = stored(edges.select("e.src", "e.dst"), "simhash-links")
+    both_ways = F.array(F.struct("src", "dst"), F.struct(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    edges = stored(link_fingerprints(classes, radius).select(F.inline(both_ways)), "simhash-links")
     linked = connected_components(edges.select(F.col("src").alias("node")).distinct(), edges)
-    groups = classes.join(linked, on=classes["first"] == linked["node"], how="left").select(
-        "fingerprint", F.coalesce("label", "first").alias("component_id")
+    # Groups are found among fingerprints and named after their smallest key.
+    members = classes.join(linked, on=classes["fingerprint"] == linked["node"], how="left").select(
+        "fingerprint", "first", F.coalesce("label", "fingerprint").alias("label")
     )
+    names = members.groupBy("label").agg(F.min("first").alias("component_id"))
+    groups = spread_join(members, names, "label", by="fingerprint").select("fingerprint", "component_id")
     return spread_join(prints, groups, "fingerprint", by=key).select(key, "fingerprint", "component_id")
