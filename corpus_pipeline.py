@@ -15,12 +15,20 @@ from logsieve.llm import bpe, decontaminate, quality, secrets, simhash
 from logsieve.llm.common import stored, table
 
 
-def numbered(docs: DataFrame, name: str) -> DataFrame:
-    """The rows with a unique number ``_row``, stored so that it stays the same.
+#: Columns that tokenization adds; columns of the same name in its input give way.
+TOKEN_COLUMNS = ("ids", "n_tokens", "exact")
 
-    Ids may be missing or repeated, so rows are removed by this number.
+
+def numbered(docs: DataFrame, name: str) -> tuple[DataFrame, str]:
+    """The rows with a unique number, stored so that it stays the same, and its column.
+
+    Ids may be missing or repeated, so rows are removed by this number. Its
+    column has a name that the rows do not use yet.
     """
-    return stored(docs.withColumn("_row", F.monotonically_increasing_id()), name)
+    row = "_row"
+    while row in map(str.lower, docs.columns):
+        row = f"_{row}"
+    return stored(docs.withColumn(row, F.monotonically_increasing_id()), name), row
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -31,18 +39,18 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Of each group of near copies only one document with the smallest id stays."""
-    rows = numbered(docs, "near-duplicates-rows")
-    groups = simhash.near_duplicates(rows, radius=3, shingle=3, key="_row")
-    by_id = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
-    first = groups.join(rows.select("_row", "doc_id"), on="_row").groupBy("component_id").agg(F.min_by("_row", by_id).alias("_row"))
-    return rows.join(first, on="_row", how="left_semi").select(*docs.columns)
+    rows, row = numbered(docs, "near-duplicates-rows")
+    groups = simhash.near_duplicates(rows, radius=3, shingle=3, key=row)
+    by_id = F.struct(F.col("doc_id").isNull(), "doc_id", row)
+    first = groups.join(rows.select(row, "doc_id"), on=row).groupBy("component_id").agg(F.min_by(row, by_id).alias(row))
+    return rows.join(first, on=row, how="left_semi").select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that contain a benchmark item."""
-    rows = numbered(docs, "decontamination-rows")
-    found = decontaminate.contaminated(rows, table(spark, folder, "benchmark"), key="_row")
-    return rows.join(found.select("_row").distinct(), on="_row", how="left_anti").select(*docs.columns)
+    rows, row = numbered(docs, "decontamination-rows")
+    found = decontaminate.contaminated(rows, table(spark, folder, "benchmark"), key=row)
+    return rows.join(found.select(row).distinct(), on=row, how="left_anti").select(*docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -54,9 +62,15 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 def tokenize(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Add packed token ids and their number, and whether they decode to the very text."""
-    coded = bpe.round_trip(docs, bpe.read_ranks(bpe.default_ranks_path()))
-    same = F.col("decoded") == F.encode(F.coalesce("text", F.lit("")), "UTF-8")
-    return coded.select(*docs.columns, "ids", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), same.alias("exact"))
+    kept = [c for c in docs.columns if c.lower() not in TOKEN_COLUMNS]
+    given = docs.select(*[F.col(c).alias(f"doc_{c}") for c in kept])
+    coded = bpe.round_trip(given, bpe.read_ranks(bpe.default_ranks_path()), text="doc_text")
+    return coded.select(
+        *[F.col(f"doc_{c}").alias(c) for c in kept],
+        "ids",
+        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        (F.col("decoded") == F.encode(F.coalesce("doc_text", F.lit("")), "UTF-8")).alias("exact"),
+    )
 
 
 STAGES = [
