@@ -44,9 +44,8 @@ def sharded_documents(spark: SparkSession, folder: str, shards: int = 40) -> Dat
 
 def judged_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Word statistics of every document and whether it is worth training on."""
-    docs = table(spark, folder, "documents")
-    model = quality.fit(docs, table(spark, folder, "labels").where("quality = 1"))
-    return quality.measure(docs.select("doc_id", "text"), model).drop("text")
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    return quality.judge(docs, table(spark, folder, "labels").where("quality = 1"))
 
 
 def licensed_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -236,6 +236,25 @@ def test_short_trusted_texts_do_not_lower_the_threshold(spark):
     assert quality.fit(df, df.where("doc_id between 200 and 209").select("doc_id")) is None
 
 
+def test_every_trusted_document_counts(spark):
+    number = F.col("id").cast("string")
+    text = F.concat_ws(" ", *[F.concat(F.lit(w), number) for w in "abcdefghijkl"])
+    df = spark.range(21_000).select(F.col("id").alias("doc_id"), text.alias("text"))
+    model = quality.fit(df, df.select("doc_id"))
+    # Where all documents are trusted, the trusted ones read exactly like the whole corpus.
+    assert max(map(abs, model.ratios)) == 0
+    assert model.threshold == -quality.MARGIN
+
+
+def test_judging_at_once_equals_fitting_then_measuring(spark, docs):
+    texts = docs.select("doc_id", "text")
+    for trusted in (docs.where("length(text) > 300").select("doc_id"), docs.limit(0).select("doc_id")):
+        apart = quality.measure(texts, quality.fit(texts, trusted)).drop("text")
+        at_once = quality.judge(texts, trusted)
+        assert at_once.columns == apart.columns
+        assert at_once.exceptAll(apart).count() == 0 == apart.exceptAll(at_once).count()
+
+
 def test_licence_phrases_and_notices(spark):
     texts = {
         1: "see MIT-License, the mit license", 2: "x\nLicensed under the Apache License, Version 2.0.\ny", 3: None,
