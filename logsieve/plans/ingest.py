@@ -127,10 +127,10 @@ class LandedLogTable:
             done("records")
             quarantine_lines(fresh).write.mode("overwrite").parquet(f"{self.path}/quarantine/{RUN}={run_id}")
             done("quarantine")
-            # One ledger file per arrival date and run keeps the folder count low.
+            # Few ledger files per arrival date and run; the lines of a busy date are dealt to several tasks.
             (
                 fresh.select(*LINE_KEY, ARRIVAL_DATE)
-                .repartition(ARRIVAL_DATE)
+                .hint("rebalance", F.col(ARRIVAL_DATE))
                 .write.mode("overwrite")
                 .partitionBy(ARRIVAL_DATE)
                 .parquet(f"{self.path}/loaded/{RUN}={run_id}")
