@@ -33,7 +33,7 @@ from logsieve.plans.erasure import erase_users, erasure_limits
 from logsieve.plans.etl import EtlConfig, run_etl_job
 from logsieve.plans.quality_gate import publish_if_good
 from logsieve.plans.repair import run_repair
-from logsieve.session import run_dir, shared_dir, use_utc
+from logsieve.session import run_dir, shared_dir, stored, use_utc
 from logsieve.sources import files, landed
 from logsieve.sources.logs import LANDED_LINES, MODIFIED_LOGS, RAW_LOGS, SESSION_LOGS, read_logs, read_table, table_path
 from logsieve.sources.snapshots import SnapshotTable
@@ -443,7 +443,8 @@ def failure_risk_model(spark: SparkSession, data_dir: str, holdout: float = 0.2,
     """
     from logsieve.operators.risk import failure_risk
 
-    clean = clean_records(spark, data_dir, as_of)
+    columns = ("log_id", "timestamp", "action", "region", "version", "status")
+    clean = stored(clean_records(spark, data_dir, as_of).select(*columns), "risk")
     split_us = clean.agg(F.percentile_approx(F.unix_micros("timestamp"), 1 - holdout, 10000)).first()[0]
     split_at = datetime.fromtimestamp(split_us / 1_000_000, tz=schema.DEFAULT_AS_OF.tzinfo)
     return failure_risk(clean, split_at)

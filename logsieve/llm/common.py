@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logsieve.session import run_dir
+from logsieve.session import stored
 
 #: Words are runs of anything but the six ASCII white-space characters.
 BLANKS = r"[\x20\x09-\x0D]+"
@@ -20,17 +20,6 @@ def text_or_empty(column: str = "text") -> Column:
     return F.coalesce(F.col(column), F.lit(""))
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write an intermediate table to the shared folder and read it back.
-
-    This cuts the lineage: later steps reread the files, also after executors
-    are lost, instead of computing the rows again.
-    """
-    path = run_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def spread_join(rows: DataFrame, groups: DataFrame, key: str, by: str, how: str = "left", ways: int = 16) -> DataFrame:
     """Join every row with the one line of its group, a large group in many tasks.
 

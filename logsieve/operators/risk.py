@@ -35,12 +35,11 @@ def risk_features(clean: DataFrame) -> DataFrame:
 
 def fit_failure_risk(train: DataFrame, reg_param: float = 0.01, max_iter: int = 50) -> PipelineModel:
     """Fit the pipeline on rows shaped by :func:`risk_features`."""
-    stages = []
-    for c in CATEGORIES:
-        stages.append(StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep"))
+    indexed = [f"{c}_idx" for c in CATEGORIES]
+    stages = [StringIndexer(inputCols=list(CATEGORIES), outputCols=indexed, handleInvalid="keep")]
     stages.append(
         OneHotEncoder(
-            inputCols=[f"{c}_idx" for c in CATEGORIES],
+            inputCols=indexed,
             outputCols=[f"{c}_vec" for c in CATEGORIES],
             handleInvalid="keep",
         )
@@ -63,7 +62,10 @@ def score_failure_risk(model: PipelineModel, rows: DataFrame) -> DataFrame:
 
 
 def failure_risk(clean: DataFrame, split_at) -> DataFrame:
-    """Train on clean rows before ``split_at`` and score the rows from then on."""
+    """Train on clean rows before ``split_at`` and score the rows from then on.
+
+    Training reads the rows many times, so ``clean`` should be a stored table.
+    """
     rows = risk_features(clean)
     model = fit_failure_risk(rows.where(F.col("timestamp") < F.lit(split_at)))
     return score_failure_risk(model, rows.where(F.col("timestamp") >= F.lit(split_at)))
