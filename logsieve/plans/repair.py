@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from logsieve.functions.columns import event_time, time_text
 from logsieve.operators.quality import VIOLATIONS, annotate, parse_time_column
-from logsieve.session import use_utc
+from logsieve.session import stored, use_utc
 
 _DATE, _CLOCK = r"([0-9]{4}-[0-9]{2}-[0-9]{2})", r"([0-9]{2}:[0-9]{2}:[0-9]{2})"
 _OFFSET = r"(?:([+-])(0[0-9]|1[0-8]):([0-5][0-9]))"
@@ -17,6 +17,9 @@ _OFFSET = r"(?:([+-])(0[0-9]|1[0-8]):([0-5][0-9]))"
 #: Date, then T or one space, clock, optional fraction, then Z, an offset or nothing.
 TIME_SHAPE = rf"\A{_DATE}[Tt ]{_CLOCK}(?:\.[0-9]+)?(?:[Zz]|{_OFFSET})?\z"
 
+#: Times of this shape are in the standard format already.
+STANDARD_TIME = rf"\A{_DATE}T{_CLOCK}Z\z"
+
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -33,7 +36,7 @@ def repaired_time(c: Column) -> Column:
     within = seconds <= 18 * 3600
     ahead = F.when(part(3) == "-", -seconds).otherwise(seconds)
     instant = F.when(c.rlike(TIME_SHAPE) & within, F.timestamp_seconds(F.unix_seconds(local) - ahead))
-    return F.coalesce(time_text(instant), c)
+    return F.when(c.rlike(STANDARD_TIME), c).otherwise(F.coalesce(time_text(instant), c))
 
 
 def repair(df: DataFrame) -> DataFrame:
@@ -58,10 +61,11 @@ def run_repair(spark: SparkSession, raw: DataFrame, output_path: str, as_of: dat
     use_utc(spark)
     columns = raw.columns
     judged = annotate(raw, as_of).withColumn("_clean", F.size(VIOLATIONS) == 0).drop(VIOLATIONS)
-    once = repair(judged).groupBy(*columns).agg(F.max("_clean").alias("_clean"))
+    # Judging reads the rows twice, for the rules and for repeated keys, so they are repaired and stored first.
+    once = stored(repair(judged).groupBy(*columns).agg(F.max("_clean").alias("_clean")), "repaired")
     again = annotate(once, as_of).where(~F.col("_clean")).drop("_clean")
     again = again.withColumn("still_bad", F.size(VIOLATIONS) > 0)
     again.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("still_bad").parquet(output_path)
-    stored = spark.read.schema(again.schema).parquet(output_path)
-    rescued = parse_time_column(stored.where(~F.col("still_bad")).select(*columns))
-    return rescued, stored.where("still_bad").select(*columns, VIOLATIONS)
+    rows = spark.read.schema(again.schema).parquet(output_path)
+    rescued = parse_time_column(rows.where(~F.col("still_bad")).select(*columns))
+    return rescued, rows.where("still_bad").select(*columns, VIOLATIONS)
