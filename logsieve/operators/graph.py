@@ -5,9 +5,9 @@ address. Rather than emitting every pair of users behind an address (which
 is quadratic for a busy address), each address links its users to the
 smallest of them: a star with one edge per user. Connected components of the
 resulting user graph are then found by iterative minimum-label propagation
-with pointer jumping, as DataFrame joins and grouped minimums. Each round's
-labels are checkpointed to the shared checkpoint folder, so the plan stays
-short and a lost executor only recomputes the current round.
+with pointer jumping, as DataFrame joins and grouped minimums. The linked pairs and
+each round's labels are stored in the shared folder, so the rules run once, the
+plan stays short and a lost executor only recomputes the current round.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logsieve.session import shared_dir
+from logsieve.session import stored
 
 
 def _spread_join(rows: DataFrame, groups: DataFrame, key: str, by: str, ways: int = 16, how: str = "inner") -> DataFrame:
@@ -28,9 +28,11 @@ def _spread_join(rows: DataFrame, groups: DataFrame, key: str, by: str, ways: in
     return left.join(right, on=[key, "_way"], how=how).drop("_way")
 
 
-def _edges(clean: DataFrame, node: str, via: str) -> DataFrame:
-    pairs = clean.where(F.col(node).isNotNull() & F.col(via).isNotNull()).select(node, via).distinct()
-    hub = pairs.groupBy(via).agg(F.min(node).alias("hub"))
+def _edges(seen: DataFrame, node: str, via: str) -> DataFrame:
+    """Links in both directions between the nodes that share a ``via``, from distinct pairs."""
+    pairs = seen.where(F.col(via).isNotNull())
+    # Most addresses have a single user and link nobody.
+    hub = pairs.groupBy(via).agg(F.min(node).alias("hub"), F.max(node).alias("last")).where("hub < last").drop("last")
     star = _spread_join(pairs, hub, via, node).where(F.col(node) != F.col("hub")).select(
         F.col(node).alias("src"), F.col("hub").alias("dst")
     )
@@ -45,38 +47,30 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     neighbours, then replaces every label by its own label's label (pointer
     jumping), which roughly halves the remaining distance to the minimum.
     """
-    spark = nodes.sparkSession
-    shared_dir(spark)  # make sure a checkpoint folder exists
-    labels = nodes.select(F.col("node"), F.col("node").alias("label")).checkpoint()
-    edges = edges.checkpoint()
+    labels = stored(nodes.select(F.col("node"), F.col("node").alias("label")), "labels")
+    edges = stored(edges, "edges")
     while True:  # labels only ever fall, so this ends
         offered = edges.join(labels.withColumnRenamed("node", "dst"), on="dst").select(
-            F.col("src").alias("node"), "label"
+            F.col("src").alias("node"), "label", F.lit(None).cast(labels.schema["label"].dataType).alias("before")
         )
-        best = labels.union(offered).groupBy("node").agg(F.min("label").alias("label"))
+        own = labels.select("node", "label", F.col("label").alias("before"))
+        best = own.union(offered).groupBy("node").agg(F.min("label").alias("label"), F.max("before").alias("before"))
         # Each label in use is looked up once; the members of a giant group are then dealt to many tasks.
         used = best.where(F.col("label") != F.col("node")).select("label").distinct()
         parent = best.select(F.col("node").alias("label"), F.col("label").alias("grand")).join(used, on="label")
         jumped = _spread_join(best, parent, "label", "node", how="left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("grand"), F.col("label"))).alias("label")
+            "node", F.least(F.col("label"), F.coalesce(F.col("grand"), F.col("label"))).alias("label"), "before"
         )
-        jumped = jumped.checkpoint()
-        changed = (
-            jumped.alias("n")
-            .join(labels.alias("o"), on="node")
-            .where(F.col("n.label") != F.col("o.label"))
-            .limit(1)
-            .count()
-        )
-        labels = jumped
-        if changed == 0:
+        jumped = stored(jumped, "labels")
+        labels = jumped.select("node", "label")
+        if jumped.where(F.col("label") != F.col("before")).isEmpty():
             return labels
 
 
 def shared_address_groups(clean: DataFrame, user: str = "user_id", address: str = "ip_address") -> DataFrame:
     """(user_id, group_id, group_size) for users linked through shared addresses."""
-    nodes = clean.where(F.col(user).isNotNull()).select(F.col(user).alias("node")).distinct()
-    labels = connected_components(nodes, _edges(clean, user, address))
+    seen = stored(clean.where(F.col(user).isNotNull()).select(user, address).distinct(), "addresses")
+    labels = connected_components(seen.select(F.col(user).alias("node")).distinct(), _edges(seen, user, address))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
     return _spread_join(labels, sizes, "label", "node").select(
         F.col("node").alias(user), F.col("label").alias("group_id"), "group_size"
