@@ -28,9 +28,6 @@ TRUSTED_LOSS = 0.002
 #: The threshold lies this far below that share's ratio, to spare clean texts unlike the trusted ones.
 MARGIN = 0.01
 
-#: Ratios are counted in steps of one part in this many to find the threshold.
-STEPS = 10_000
-
 #: Words in a window that counts as repeated when it occurs twice in a text.
 WINDOW = 5
 
@@ -105,11 +102,10 @@ def _with_threshold(model: RatioModel, trusted: DataFrame) -> RatioModel | None:
     Texts that the plain rules reject have the lowest ratios and would pull
     the threshold down, so they do not count.
     """
-    # A filter would be moved below the measurements and repeat them; percentile skips the NULL step.
-    step = F.when(~F.col("base_failed"), F.floor(F.col("ratio") * STEPS))
-    steps = trusted.groupBy(step.alias("step")).count()
-    low = steps.agg(F.percentile("step", TRUSTED_LOSS, F.col("count"))).first()[0]
-    return None if low is None else RatioModel(model.ratios, low / STEPS - MARGIN)
+    # A filter would be moved below the measurements and repeat them; the percentile skips NULLs.
+    passing = F.when(~F.col("base_failed"), F.col("ratio"))
+    low = trusted.agg(F.percentile_approx(passing, TRUSTED_LOSS, 10_000)).first()[0]
+    return None if low is None else RatioModel(model.ratios, float(low) - MARGIN)
 
 
 def fit(docs: DataFrame, trusted_keys: DataFrame, key: str = "doc_id", text: str = "text") -> RatioModel | None:
