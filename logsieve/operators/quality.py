@@ -33,6 +33,9 @@ RULE = "rule"
 # NULL keys are spread over this many join partitions.
 _NULL_KEY_SPREAD = 64
 
+# Words of 64 bits in the map of repeated keys.
+_MARK_WORDS = 1 << 20
+
 
 def repeated_keys(df: DataFrame, key: str) -> DataFrame:
     """Distinct non-NULL values of ``key`` that occur on more than one row."""
@@ -71,17 +74,45 @@ def _flag_repeated(df: DataFrame, key: str, flag: str, within: DataFrame | None
     )
 
 
+def _marks(key: str) -> tuple[Column, Column]:
+    """The word that a key's hash falls into, and its bit there."""
+    row_hash = F.xxhash64(key)
+    return F.pmod(F.shiftright(row_hash, 6), F.lit(_MARK_WORDS)), row_hash.bitwiseAND(F.lit(63)).cast("int")
+
+
+def _flag_known(df: DataFrame, key: str, flag: str, repeated: DataFrame) -> DataFrame:
+    """As :func:`_flag_repeated`, with the repeated keys given; shuffles few rows.
+
+    Every task gets a bit map of the repeated keys' hashes, whose size has a
+    fixed limit. A key whose bit is not set occurs once; only the other rows
+    are joined with the repeated keys themselves.
+    """
+    word, bit = _marks(key)
+    marks = repeated.groupBy(word.alias("__word")).agg(
+        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)).alias("__bits")
+    )
+    marked = df.withColumn("__word", word).join(F.broadcast(marks), on="__word", how="left")
+    maybe = F.col(key).isNotNull() & F.coalesce(F.getbit("__bits", bit) == 1, F.lit(False))
+    once = marked.where(~maybe).select(*df.columns, F.lit(False).alias(flag))
+    checked = marked.where(maybe).select(*df.columns).join(repeated.withColumn(flag, F.lit(True)), on=key, how="left")
+    return once.unionByName(checked.select(*df.columns, F.coalesce(F.col(flag), F.lit(False)).alias(flag)))
+
+
 def annotate(
     df: DataFrame,
     as_of: datetime | str | None = None,
     rules: Sequence[Rule] = LOG_RULES,
     violations: str = VIOLATIONS,
+    repeated: DataFrame | None = None,
 ) -> DataFrame:
     """Every input row, repeats kept, plus an array of the rules it fails.
 
     The array lists rule names in the order of ``rules`` and is empty, never
     NULL, for a clean row. Input columns keep their order and values; the
     timestamp column may be text or an already parsed timestamp.
+
+    ``repeated`` may hold the :func:`repeated_keys` of ``df``, stored: then
+    most rows are judged where they are, without a shuffle.
     """
     as_of = schema.as_of_instant(as_of)
     cols = df.columns
@@ -91,7 +122,10 @@ def annotate(
         if rule.needs_key_counts:
             flag = f"__repeated_{rule.column}"
             if flag not in tagged.columns:
-                tagged = _flag_repeated(tagged, rule.column, flag)
+                if repeated is None:
+                    tagged = _flag_repeated(tagged, rule.column, flag)
+                else:
+                    tagged = _flag_known(tagged, rule.column, flag, repeated)
             checks.append((rule.name, F.col(flag)))
         else:
             checks.append((rule.name, rule.fails(df, as_of)))
@@ -141,9 +175,14 @@ def parse_time_column(df: DataFrame, column: str = "timestamp") -> DataFrame:
 
 
 def clean_from_annotated(annotated: DataFrame) -> DataFrame:
-    """Distinct rows that failed no rule, time parsed; NULLs compare equal."""
-    passed = annotated.where(F.size(VIOLATIONS) == 0).drop(VIOLATIONS)
-    return parse_time_column(passed).distinct()
+    """Distinct rows that failed no rule, time parsed; NULLs compare equal.
+
+    The uniqueness rule leaves one row per key, so only rows without a key
+    are made distinct.
+    """
+    passed = parse_time_column(annotated.where(F.size(VIOLATIONS) == 0).drop(VIOLATIONS))
+    keyed = F.col("log_id").isNotNull()
+    return passed.where(keyed).unionByName(passed.where(~keyed).distinct())
 
 
 def clean_records(df: DataFrame, as_of: datetime | str | None = None, keyed_only: bool = False) -> DataFrame:
@@ -185,6 +224,7 @@ def run_counts_from_annotated(annotated: DataFrame) -> DataFrame:
 
     filled_bad_count counts the rejected rows after defaults are filled;
     filling never adds or removes rows, so it always equals bad_count.
+    Clean rows with a key are distinct already, by the uniqueness rule.
     """
     ts_type = annotated.schema["timestamp"].dataType
     clean_row = F.struct(
@@ -195,12 +235,13 @@ def run_counts_from_annotated(annotated: DataFrame) -> DataFrame:
         ]
     )
     failures = F.size(VIOLATIONS).cast("long")
+    keyed = F.col("log_id").isNotNull()
     return annotated.agg(
         F.count(F.lit(1)).alias("raw_count"),
         F.count("user_id").alias("with_user_count"),
         F.coalesce(F.sum(failures), F.lit(0).cast("long")).alias("bad_count"),
         F.coalesce(F.sum(failures), F.lit(0).cast("long")).alias("filled_bad_count"),
-        F.count_distinct(F.when(failures == 0, clean_row)).alias("clean_count"),
+        (F.count_if((failures == 0) & keyed) + F.count_distinct(F.when((failures == 0) & ~keyed, clean_row))).alias("clean_count"),
     )
 
 

@@ -15,8 +15,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from logsieve.operators.layout import cluster_by_user
-from logsieve.operators.quality import annotate, clean_from_annotated, run_counts_from_annotated
-from logsieve.session import run_dir, use_utc
+from logsieve.operators.quality import annotate, clean_from_annotated, repeated_keys, run_counts_from_annotated
+from logsieve.session import stored, use_utc
 from logsieve.sources.files import read_partitioned, write_partitioned
 
 
@@ -49,12 +49,11 @@ def run_clean_job(
     """
     use_utc(spark)
     counts_path = counts_path or f"{output_path.rstrip('/')}_counts"
-    tagged, tagged_path = annotate(raw, as_of), run_dir(spark, "tagged")
-    tagged.write.parquet(tagged_path)
-    annotated = spark.read.schema(tagged.schema).parquet(tagged_path)
+    repeated = stored(repeated_keys(raw, "log_id"), "repeated_keys")
+    annotated = stored(annotate(raw, as_of, repeated=repeated), "tagged")
     clean = clean_from_annotated(annotated)
     write_partitioned(cluster_by_user(clean, partitions), output_path)
     run_counts_from_annotated(annotated).write.mode("overwrite").parquet(counts_path)
-    stored = read_partitioned(spark, output_path, clean.schema).select(*clean.columns)
+    published = read_partitioned(spark, output_path, clean.schema).select(*clean.columns)
     counts = spark.read.parquet(counts_path)
-    return CleanRun(stored, counts, output_path, counts_path, annotated)
+    return CleanRun(published, counts, output_path, counts_path, annotated)

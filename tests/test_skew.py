@@ -5,9 +5,11 @@ import collections
 from datetime import datetime, timezone
 
 import pytest
+from pyspark.sql import functions as F
 
 from logsieve.operators import graph, merge, quality, reports
 from logsieve.operators.quality import parse_time_column
+from logsieve.plans.clean_job import run_clean_job
 from rows import frame, record
 
 AS_OF = datetime(2025, 1, 1, tzinfo=timezone.utc)
@@ -33,6 +35,14 @@ def large_plan(spark):
             spark.conf.set(k, v)
 
 
+@pytest.fixture()
+def many_partitions(large_plan):
+    """Shuffled rows stay in as many partitions as they were dealt to."""
+    large_plan.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield large_plan
+    large_plan.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
 def _rows(n=6000):
     rows = []
     for i in range(n):
@@ -71,6 +81,24 @@ def test_upsert_into_target_with_hot_key(large_plan):
     assert [r.user_id for r in rows if r.log_id == "k1"] == ["new"]
 
 
+def _spans(df, place):
+    """Per place, the number of rows and the width of the range of ``n`` they come from."""
+    n = F.regexp_extract("log_id", "([0-9]+)$", 1).cast("int")
+    return [tuple(r) for r in df.groupBy(place).agg(F.count("*"), F.max(n) - F.min(n) + 1).drop("place").collect()]
+
+
+def test_rows_with_a_key_of_their_own_are_judged_where_they_lie(many_partitions, tmp_dir):
+    rows = [record(log_id=f"k{i}", status=["success", "odd"][i % 5 == 0]) for i in range(2000)]
+    twice = [record(log_id=f"twice{i % 10}", user_id=f"u{i}") for i in range(20)]
+    keyless = [record(log_id=None, user_id=f"u{i % 3}") for i in range(9)]
+    run = run_clean_job(many_partitions, frame(many_partitions, rows + twice + keyless), f"{tmp_dir}/clean", AS_OF)
+    alone = run.annotated.where("log_id like 'k%'")
+    assert all(count == width for count, width in _spans(alone, F.input_file_name().alias("place")))
+    failed = {r.log_id: r.violations for r in run.annotated.collect() if r.violations}
+    assert failed == {f"k{i}": ["invalid_status"] for i in range(0, 2000, 5)} | {f"twice{i}": ["duplicate_log_id"] for i in range(10)}
+    assert run.clean.count() == run.counts.first().clean_count == 1600 + 3
+
+
 def test_a_giant_group_is_connected_and_dealt_to_many_tasks(large_plan):
     """Two thirds of the nodes hang on node 0, the others form pairs; one chain is long."""
     star = [(0, i) for i in range(1, 4000)]
