@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from logsieve import schema
 from logsieve.functions.columns import null_safe_differs, time_text
+from logsieve.operators.quality import repeated_keys
 
 _SPREAD = "__spread"
 _NULL_KEY_SPREAD = 64
@@ -49,9 +50,12 @@ def _keyed_join(left: DataFrame, right: DataFrame, key: str, how: str) -> tuple[
 def check_unique_matches(target: DataFrame, source: DataFrame, key: str = "log_id") -> None:
     """Raise MergeConflictError if several source rows share a key the target holds.
 
-    Runs one small job: a grouped count of source keys (combined map-side)
-    semi-joined with the target's keys, stopping at the first offender.
+    Runs one small job: a grouped count of source keys (combined map-side).
+    Only if some repeat are they semi-joined with the target's keys, stopping
+    at the first offender.
     """
+    if repeated_keys(source, key).isEmpty():
+        return
     repeated = (
         source.where(F.col(key).isNotNull())
         .groupBy(key)
@@ -75,15 +79,31 @@ def merge_upsert(target: DataFrame, source: DataFrame, key: str = "log_id", chec
     the target's, followed by any the source adds. With ``check`` (default)
     the call first fails if several source rows match one target row.
 
-    Planned as a left join of the target with the source plus the source
-    rows whose key the target lacks (an anti join against the target's
-    distinct keys), rather than one full outer join: adaptive execution can
-    split a hot target key over many tasks in a left join, but not in a full
-    outer one, and the distinct keys collapse a hot key before its shuffle.
+    A small job first looks for keys that repeat in the target. Without any,
+    the result is the source as it lies plus the target rows whose key the
+    source lacks, so only the target's rows and the source's keys are
+    shuffled.
+
+    Otherwise each target row of a key takes the source's values: a left join
+    of the target with the source plus the source rows whose key the target
+    lacks (an anti join against the target's distinct keys), rather than one
+    full outer join: adaptive execution can split a hot target key over many
+    tasks in a left join, but not in a full outer one, and the distinct keys
+    collapse a hot key before its shuffle.
     """
     if check:
         check_unique_matches(target, source, key)
     columns = list(target.columns) + [c for c in source.columns if c not in target.columns]
+
+    def widened(df: DataFrame) -> DataFrame:
+        return df.select(*[F.col(c) if c in df.columns else F.lit(None).alias(c) for c in columns])
+
+    if repeated_keys(target, key).isEmpty():
+        given = source.where(F.col(key).isNotNull()).select(key).distinct()
+        left = target.where(F.col(key).isNotNull()).join(given, on=key, how="left_anti")
+        left = left.unionByName(target.where(F.col(key).isNull()))
+        return widened(left).unionByName(widened(source))
+
     joined, _, _ = _keyed_join(target, source, key, "left")
     from_source = F.col("r.__r").isNotNull()
 
@@ -97,8 +117,7 @@ def merge_upsert(target: DataFrame, source: DataFrame, key: str = "log_id", chec
     # Rows without a key match nothing, so they skip the join instead of meeting in one task of it.
     added = source.where(F.col(key).isNotNull()).join(held, on=key, how="left_anti").select(*source.columns)
     added = added.unionByName(source.where(F.col(key).isNull()))
-    added = added.select(*[F.col(c) if c in source.columns else F.lit(None).alias(c) for c in columns])
-    return kept.unionByName(added)
+    return kept.unionByName(widened(added))
 
 
 def _compared(df: DataFrame, key: str) -> list[str]:

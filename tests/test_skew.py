@@ -99,6 +99,14 @@ def test_rows_with_a_key_of_their_own_are_judged_where_they_lie(many_partitions,
     assert run.clean.count() == run.counts.first().clean_count == 1600 + 3
 
 
+def test_upsert_leaves_source_rows_where_they_lie(many_partitions):
+    target = parse_time_column(frame(many_partitions, [record(log_id=f"k{i}") for i in range(500, 3000)] + [record(log_id=None)]))
+    source = parse_time_column(frame(many_partitions, [record(log_id=f"k{i}", user_id="new") for i in range(2000)]))
+    out = merge.merge_upsert(target, source)
+    assert out.count() == 3000 + 1
+    assert all(count == width for count, width in _spans(out.where("user_id = 'new'"), F.spark_partition_id().alias("place")))
+
+
 def test_a_giant_group_is_connected_and_dealt_to_many_tasks(large_plan):
     """Two thirds of the nodes hang on node 0, the others form pairs; one chain is long."""
     star = [(0, i) for i in range(1, 4000)]
